@@ -42,7 +42,8 @@ def rows_of_spark(df, columns):
 
 
 def rows_of_duck(con, sql, columns):
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q").fetchall()
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {quoted} FROM ({sql}) q").fetchall()
     return [tuple(_norm(v) for v in r) for r in rel]
 
 

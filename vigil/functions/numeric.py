@@ -12,13 +12,26 @@ def null_if_nan(c: Column) -> Column:
 
 
 def round_half_even(c: Column, digits: int = 2) -> Column:
-    """Round to ``digits`` decimals with halves to even, as array libraries do.
+    """Round to ``digits`` decimals, exact halves to even, judged on the exact binary value.
 
-    The value is scaled, rounded to the nearest integer with ties to even (``rint``) and
-    scaled back, which keeps exact binary halves such as 0.125 at 0.12.
+    ``p = x * 10^d`` is rounded to the nearest integer with ties to even. A product can
+    land exactly on a half although ``x`` itself is not a half (2.675 gives 267.5), so
+    the product's rounding error is recovered exactly with a Veltkamp split of ``x``
+    (Dekker's two-product; ``10^d`` needs few bits) and decides those cases. For
+    ``|x| >= 2^52 / 10^d`` the value has no fractional digits left and passes unchanged.
     """
     scale = float(10 ** digits)
-    return F.rint(c * scale) / scale
+    x = c.cast("double")
+    p = x * F.lit(scale)
+    split = x * F.lit(134217729.0)
+    hi = split - (split - x)
+    lo = x - hi
+    err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
+    on_half = (p - F.floor(p)) == 0.5
+    nearest = (F.when(on_half & (err > 0), F.ceil(p).cast("double"))
+               .when(on_half & (err < 0), F.floor(p).cast("double"))
+               .otherwise(F.rint(p)))
+    return F.when(F.abs(x) >= F.lit(2.0 ** 52 / scale), x).otherwise(nearest / F.lit(scale))
 
 
 def format_fixed2(c: Column) -> Column:
