@@ -25,14 +25,40 @@ def strip_whitespace(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+WHITESPACE = " \t\n\r\x0b\x0c"
+
+
+# Words a float reader accepts besides decimal numbers (compared in lower case).
+SPECIAL_NUMBERS = ("inf", "+inf", "-inf", "infinity", "+infinity", "-infinity", "nan", "+nan", "-nan")
+
+
 def parse_number(c: Column) -> Column:
-    """Text as a double; NULL when it is not a decimal number or when it is NaN."""
-    number = F.nullif(F.regexp_extract(c, NUMBER_PATTERN, 1), F.lit(""))
-    return F.nanvl(number.try_cast("double"), F.lit(None).cast("double"))
+    """Text as a double; NULL when it is not a decimal number or when it is NaN.
+
+    Accepted: optional surrounding whitespace, a sign, digits with an optional fraction
+    or a bare fraction, an optional exponent, or inf / infinity / nan in any case.
+    Rejected: suffixes such as '1d', hexadecimal, commas, words. Characters are checked
+    with ``translate`` (no regular expression), then the text is cast.
+    """
+    text = F.trim(c, F.lit(WHITESPACE))
+    lowered = F.lower(text)
+    plain = (F.length(text) > 0) & (F.translate(lowered, "0123456789+-.e", "") == "")
+    accepted = plain | lowered.isin(list(SPECIAL_NUMBERS))
+    number = F.when(accepted, text.try_cast("double"))
+    return F.nanvl(number, F.lit(None).cast("double"))
+
+
+def _digits(c: Column) -> Column:
+    return (F.length(c) > 0) & (F.translate(c, "0123456789", "") == "")
 
 
 def elapsed_minutes(c: Column) -> Column:
-    """``h:m`` text as ``60*h + m`` minutes; NULL when it is not two integer fields."""
-    hours = F.regexp_extract(c, ELAPSED_PATTERN, 1).try_cast("bigint")
-    minutes = F.regexp_extract(c, ELAPSED_PATTERN, 2).try_cast("bigint")
-    return hours * 60 + minutes
+    """``h:m`` text as ``60*h + m`` minutes; NULL when it is not two integer fields.
+
+    Surrounding whitespace is trimmed; the fields must be plain digits. Built from
+    split and translate, which are much cheaper per row than a regular expression.
+    """
+    parts = F.split(F.trim(c, F.lit(WHITESPACE)), ":", -1)
+    hours, minutes = F.get(parts, 0), F.get(parts, 1)
+    valid = (F.size(parts) == 2) & _digits(hours) & _digits(minutes)
+    return F.when(valid, hours.try_cast("bigint") * 60 + minutes.try_cast("bigint"))

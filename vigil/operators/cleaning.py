@@ -71,11 +71,13 @@ def annotate_lines(raw: DataFrame, rules: Rules = RANGE_RULES) -> DataFrame:
     """
     lines = newest_deliveries(record_file_lines(raw))
     lines = lines.filter(~F.col("parameter").eqNullSafe(RECORD_ID_PARAMETER))
-    parsed = parse_number(F.col("value_text"))
+    # The parse results are produced by a generator (one struct per line), so they are
+    # computed once per line after the copies are removed; filters on the outcome refer
+    # to these columns instead of repeating the parsing inside pushed-down conditions.
+    parsed = F.inline(F.array(F.struct(elapsed_minutes(F.col("time_text")).alias("time_min"),
+                                       parse_number(F.col("value_text")).alias("parsed"))))
     param = F.col("parameter")
-    annotated = (lines
-                 .withColumn("time_min", elapsed_minutes(F.col("time_text")))
-                 .withColumn("parsed", parsed)
+    annotated = (lines.select(*lines.columns, parsed)
                  .withColumn("value", clean_value(param, F.col("parsed"), rules)))
     status = (F.when(F.col("time_min").isNull(), "bad_time")
               .when(F.col("parsed").isNull(), "unparsed")

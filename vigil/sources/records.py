@@ -20,10 +20,15 @@ FILE_KEYS = ["folder", "file_name"]
 def record_file_lines(raw: DataFrame) -> DataFrame:
     """Keep lines of integer-named ``.txt`` files and attach the stem as ``recordid``.
 
-    Stray files (notes, partial uploads, backups, CSV exports) are skipped.
+    Stray files (notes, partial uploads, backups, CSV exports) are skipped. The test uses
+    plain string functions rather than a regular expression because it runs on every
+    line before the first shuffle.
     """
-    stem = F.regexp_extract("file_name", RECORD_FILE_PATTERN, 1)
-    return (raw.filter(F.col("file_name").rlike(RECORD_FILE_PATTERN))
+    name = F.col("file_name")
+    stem = F.expr("substring(file_name, 1, length(file_name) - 4)")
+    digits_only = (F.length(stem) > 0) & (F.translate(stem, "0123456789", "") == "")
+    is_record = name.endswith(".txt") & digits_only
+    return (raw.filter(is_record)
                .withColumn("recordid", stem.try_cast("bigint"))
                .filter(F.col("recordid").isNotNull()))
 
@@ -42,12 +47,16 @@ def newest_deliveries(lines: DataFrame) -> DataFrame:
 
     The semi join against the per-file index is planned by Spark: broadcast when the
     index is measured small, otherwise a shuffle join whose hot partition adaptive
-    execution splits. Copies are removed by a shuffle on the line key, which spreads
-    even a very large file evenly.
+    execution splits. Copies are equal in every column and rare, so the lines are
+    shuffled once on the line key (which spreads even a very large file evenly) and the
+    copies are removed after that shuffle, without a map-side combine that would cost
+    a hash probe per line for almost no reduction.
     """
     index = newest_delivery_index(lines)
     current = lines.join(index, DELIVERY_KEYS, "left_semi")
-    return current.dropDuplicates(["folder", "file_name", "line_no"])
+    return (current.select(*DELIVERY_KEYS, "recordid", "line_no", "time_text", "parameter", "value_text")
+            .repartition("folder", "file_name", "line_no")
+            .distinct())
 
 
 def record_file_index(raw: DataFrame) -> DataFrame:
