@@ -177,3 +177,17 @@ m AS (SELECT count(*) FILTER (WHERE y = 0 AND NOT pred) AS tn, count(*) FILTER (
 SELECT tn, fp, fn, tp, (tn + tp) / nullif(tn + fp + fn + tp, 0) AS accuracy,
        fp / nullif(tn + fp, 0) AS fp_share, fn / nullif(fn + tp, 0) AS fn_share FROM m
 """
+
+
+def class_weight_sql(rows_sql: str) -> str:
+    return f"""
+SELECT CAST(mortality AS INTEGER) AS mortality, count(*) AS rows,
+       (SELECT count(*) FROM ({rows_sql}) a) / (2.0 * count(*)) AS weight
+FROM ({rows_sql}) r GROUP BY mortality
+"""
+
+
+def feature_median_sql(rows_sql: str, features: Sequence[str]) -> str:
+    parts = [f"SELECT '{c}' AS feature, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS median, "
+             f"count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM ({rows_sql}) r" for c in features]
+    return f"SELECT * FROM ({' UNION ALL '.join(parts)}) m WHERE median IS NOT NULL"

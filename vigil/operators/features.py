@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions import round_half_even
+from vigil.functions.sql_text import round2_sql
 from vigil.operators.constants import ICU_TYPE_CODES
 from vigil.sources.schemas import hyperparam_columns
 
@@ -186,3 +187,11 @@ WITH h AS (SELECT recordid, count(*) AS copies, count(DISTINCT ({cols})) AS dist
 SELECT h.*, g.recordid IS NOT NULL AS in_long, coalesce(g.n_points, 0) AS n_points
 FROM h LEFT JOIN ({gate_sql}) g USING (recordid)
 """
+
+
+def column_profile_sql(table_sql: str, columns) -> str:
+    parts = [f"""SELECT '{c}' AS "column", count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+  {round2_sql(f"100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*)")} AS missing_pct,
+  avg(CAST({c} AS DOUBLE)) AS mean, stddev_samp(CAST({c} AS DOUBLE)) AS std,
+  min(CAST({c} AS DOUBLE)) AS min, max(CAST({c} AS DOUBLE)) AS max FROM ({table_sql}) t""" for c in columns]
+    return " UNION ALL ".join(parts)

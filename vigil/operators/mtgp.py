@@ -330,3 +330,58 @@ def mtgp_fill_gaps(long: DataFrame, hyperparams: DataFrame, tasks: Sequence[str]
     return (pts.repartition(parts, "recordid").groupBy("recordid")
             .cogroup(hp.repartition(parts, "recordid").groupBy("recordid"))
             .applyInPandas(_fill_group(list(tasks), step_h, noise), FILL_SCHEMA))
+
+
+# Reference SQL (``long_sql`` is a query text for the clean long table).
+def _task_case_sql(tasks: Sequence[str]) -> str:
+    whens = " ".join(f"WHEN '{t}' THEN {i}" for i, t in enumerate(tasks))
+    return f"CASE parameter {whens} END"
+
+
+def point_gate_sql(long_sql: str, tasks: Sequence[str] = DEFAULT_TASKS, min_points: int = MIN_POINTS) -> str:
+    names = ", ".join(f"'{t}'" for t in tasks)
+    return f"""
+SELECT recordid, count(*) FILTER (WHERE parameter IN ({names})) AS n_points,
+       CAST(count(DISTINCT CASE WHEN parameter IN ({names}) THEN parameter END) AS INTEGER) AS tasks_seen,
+       count(*) FILTER (WHERE parameter IN ({names})) >= {min_points} AS kept
+FROM ({long_sql}) l GROUP BY recordid
+"""
+
+
+def dynamic_parameters_sql(long_sql: str) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY parameter COLLATE "C") - 1 AS INTEGER) AS task_index, parameter, rows
+FROM (SELECT parameter, count(*) AS rows FROM ({long_sql}) l
+      WHERE parameter IS NOT NULL AND parameter NOT IN ('Age', 'Gender', 'Height', 'ICUType', 'Weight')
+      GROUP BY parameter) p
+"""
+
+
+def design_shape_sql(long_sql: str, tasks: Sequence[str] = DEFAULT_TASKS, min_points: int = MIN_POINTS) -> str:
+    values = ", ".join(f"({i}, '{t}')" for i, t in enumerate(tasks))
+    return f"""
+WITH g AS ({point_gate_sql(long_sql, tasks, min_points)}),
+d AS (SELECT recordid, {_task_case_sql(tasks)} AS task, time_min / 60.0 AS time_h FROM ({long_sql}) l
+      WHERE {_task_case_sql(tasks)} IS NOT NULL),
+a AS (SELECT recordid, task, count(*) AS n, min(time_h) AS first_h, max(time_h) AS last_h FROM d GROUP BY ALL)
+SELECT g.recordid, CAST(t.task AS INTEGER) AS task, t.parameter, coalesce(a.n, 0) AS n_points, a.first_h, a.last_h,
+       g.n_points AS record_points, g.kept
+FROM g CROSS JOIN (VALUES {values}) t(task, parameter)
+LEFT JOIN a ON a.recordid = g.recordid AND a.task = t.task
+"""
+
+
+def coupling_correlation_sql(tasks: Sequence[str] = DEFAULT_TASKS) -> str:
+    n = len(tasks)
+
+    def b(i, j):
+        s = " + ".join(f"W_{i}_{k} * W_{j}_{k}" for k in range(n))
+        return f"({s}{f' + kappa_{i}' if i == j else ''})"
+
+    parts = []
+    for i in range(n):
+        for j in range(i + 1, n):
+            parts.append(f"SELECT recordid, '{tasks[i]}' AS task1, '{tasks[j]}' AS task2, {b(i, j)} AS b, "
+                         f"greatest(-1.0, least(1.0, {b(i, j)} / nullif(sqrt({b(i, i)} * {b(j, j)}), 0))) AS rho "
+                         f"FROM gp_hyperparams")
+    return " UNION ALL ".join(parts)

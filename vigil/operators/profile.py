@@ -364,3 +364,11 @@ def static_description_sql(static_sql: str) -> str:
     parts = [f"SELECT '{c}' AS \"column\", {c} AS value FROM ({static_sql}) s" for c in ("Age", "Height", "Weight")]
     long = " UNION ALL ".join(parts)
     return description_sql(f"SELECT * FROM ({long}) u WHERE value IS NOT NULL", '"column"', True)
+
+
+def record_points_sql(long_sql: str, parameters=SAX_PARAMETERS) -> str:
+    names = ", ".join(f"'{p}'" for p in parameters)
+    return f"""
+SELECT recordid, parameter, bucket AS time_min, value FROM ({record_minute_means_sql(long_sql, 1)}) c
+WHERE parameter IN ({names})
+"""
