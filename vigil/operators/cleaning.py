@@ -69,7 +69,14 @@ def annotate_lines(raw: DataFrame, rules: Rules = RANGE_RULES) -> DataFrame:
     and ``kept``. ``converted`` and ``clamped`` flag kept Fahrenheit and negative-urine
     lines. Lines naming the record id are dropped first.
     """
-    lines = newest_deliveries(record_file_lines(raw))
+    return annotate_delivery_lines(newest_deliveries(record_file_lines(raw)), rules)
+
+
+def annotate_delivery_lines(lines: DataFrame, rules: Rules = RANGE_RULES) -> DataFrame:
+    """Annotate lines already reduced to current deliveries (one row per line key).
+
+    The batch and the streaming ingest share this step, so both clean a line the same way.
+    """
     lines = lines.filter(~F.col("parameter").eqNullSafe(RECORD_ID_PARAMETER))
     # The parse results are produced by a generator (one struct per line), so they are
     # computed once per line after the copies are removed; filters on the outcome refer

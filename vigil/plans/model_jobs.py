@@ -1,9 +1,10 @@
 """Model jobs: train and evaluate once, store the result, and answer later questions from it.
 
-The trained model, its metrics, the split and the fold scores are written below the
-checkpoint folder under a key made of the input tables' fingerprint and the model
-settings. A later job (or a rerun after a stop) with the same inputs loads them instead
-of training again; changed inputs give a new key.
+The whole run (clean long table, quarantine, static table, ICU indicators, feature
+table, trained model, split, fold scores and metrics) is written stage by stage below
+the checkpoint folder under a key made of the input tables' fingerprint and the model
+settings. A later job (or a rerun after a stop) with the same inputs reads the completed
+stages instead of redoing them; changed inputs give a new key.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import training
+from vigil.operators import cleaning, features, static, training
 from vigil.operators.constants import (
     DEFAULT_LEARNING_RATE,
     DEFAULT_LEAVES,
@@ -20,9 +21,8 @@ from vigil.operators.constants import (
     DEFAULT_TREES,
 )
 from vigil.operators.features import ID, LABEL, feature_columns
-from vigil.plans.feature_jobs import feature_table
 from vigil.session import input_fingerprint, table_complete, work_dir
-from vigil.sources.tables import table_path
+from vigil.sources.tables import read_table, table_path
 
 MODEL_INPUTS = ("vitals_raw", "gp_hyperparams", "patient_outcomes")
 
@@ -33,25 +33,58 @@ def model_store(spark: SparkSession, tables_dir: str, trees: int, learning_rate:
     return work_dir(spark, "models", f"{key}-t{trees}-r{learning_rate}-l{leaves}-s{seed}")
 
 
-def trained(spark: SparkSession, tables_dir: str, trees: int = DEFAULT_TREES,
-            learning_rate: float = DEFAULT_LEARNING_RATE, leaves: int = DEFAULT_LEAVES,
-            seed: int = DEFAULT_SEED):
-    """``(model, metrics, split, cv)`` for the tables, trained now or loaded from the store."""
+def _stage(spark: SparkSession, path: str, build, write) -> DataFrame:
+    """Write a stage's table unless a complete copy exists, then read it back."""
+    if not table_complete(spark, path):
+        write(build(), path)
+    return spark.read.parquet(path)
+
+
+def _parquet(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
+
+
+def staged_run(spark: SparkSession, tables_dir: str, trees: int = DEFAULT_TREES,
+               learning_rate: float = DEFAULT_LEARNING_RATE, leaves: int = DEFAULT_LEAVES,
+               seed: int = DEFAULT_SEED):
+    """Run ingest, static repair, features and training as stages that each write a table.
+
+    A stage whose output is complete is read back instead of redone, so a rerun after a
+    stop resumes at the first unfinished stage. Returns ``(store, model, metrics, split, cv)``.
+    """
     store = model_store(spark, tables_dir, trees, learning_rate, leaves, seed)
-    parts = {name: f"{store}/{name}" for name in ("metrics", "split", "cv")}
-    if all(table_complete(spark, p) for p in parts.values()) and table_complete(spark, f"{store}/model/stages"):
-        model = training.load_model(f"{store}/model")
-        return (model,) + tuple(spark.read.parquet(parts[n]) for n in ("metrics", "split", "cv"))
-    model, metrics, split, cv = training.train_and_evaluate(
-        feature_table(spark, tables_dir), seed=seed, trees=trees, learning_rate=learning_rate, leaves=leaves)
-    training.save_model(model, f"{store}/model")
-    for name, df in (("split", split), ("cv", cv), ("metrics", metrics)):
-        df.write.mode("overwrite").parquet(parts[name])
-    open_marker = f"{store}/model/stages"
-    if not table_complete(spark, open_marker):
-        spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(open_marker + "/_done")
-        spark.sparkContext._jvm.org.apache.hadoop.fs.Path(open_marker)
-    return (model,) + tuple(spark.read.parquet(parts[n]) for n in ("metrics", "split", "cv"))
+    raw = read_table(spark, tables_dir, "vitals_raw")
+    long = _stage(spark, f"{store}/long", lambda: cleaning.ingest_record_files(raw),
+                  cleaning.write_long_table).select(*cleaning.LONG_COLUMNS)
+    _stage(spark, f"{store}/quarantine", lambda: cleaning.quarantine(cleaning.annotate_lines(raw)), _parquet)
+    static_rows = _stage(spark, f"{store}/static", lambda: static.static_table(long), _parquet)
+    indicators = _stage(spark, f"{store}/icu_indicators", lambda: features.icu_indicators(static_rows), _parquet)
+    labels = features.outcome_labels(read_table(spark, tables_dir, "patient_outcomes"))
+    table = _stage(spark, f"{store}/feature_table",
+                   lambda: features.feature_table(indicators, read_table(spark, tables_dir, "gp_hyperparams"),
+                                                  labels),
+                   lambda df, path: features.write_feature_table(df, f"{store}/feature_table_csv", path))
+    parts = {name: f"{store}/{name}" for name in ("split", "cv", "metrics")}
+    done = all(table_complete(spark, p) for p in parts.values())
+    model = training.load_model(f"{store}/model") if done else None
+    if model is None:
+        model, metrics, split, cv = training.train_and_evaluate(
+            table, seed=seed, trees=trees, learning_rate=learning_rate, leaves=leaves)
+        training.save_model(model, f"{store}/model")
+        # Metrics go last: their completion marks the whole run as done.
+        for name, df in (("split", split), ("cv", cv), ("metrics", metrics)):
+            df.write.mode("overwrite").parquet(parts[name])
+    return (store, model) + tuple(spark.read.parquet(parts[n]) for n in ("metrics", "split", "cv"))
+
+
+def trained(spark: SparkSession, tables_dir: str, **settings):
+    """``(model, metrics, split, cv)`` for the tables, trained now or loaded from the store."""
+    return staged_run(spark, tables_dir, **settings)[1:]
+
+
+def records_to_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job: clean tables, feature table (Parquet and CSV), saved model, metrics."""
+    return staged_run(spark, tables_dir)[2]
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,10 +118,8 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         raise RuntimeError("loading a missing model folder must give nothing")
     test = test_part(spark, tables_dir)
     first = training.predict_probability(model, test).select(ID, LABEL, F.col("probability").alias("probability_saved"))
-    both = (loaded.transform(training.with_label(test.join(first.select(ID).distinct(), ID, "left_semi")))
-            .select(ID, F.element_at(__import__("pyspark.ml.functions", fromlist=["vector_to_array"])
-                                     .vector_to_array("probability"), 2).alias("probability_loaded")))
-    return first.select(ID, "probability_saved").join(both.dropDuplicates([ID]), ID)
+    second = training.predict_probability(loaded, test).select(ID, F.col("probability").alias("probability_loaded"))
+    return first.select(ID, "probability_saved").join(second.dropDuplicates([ID]), ID)
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,6 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_context_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context's checkpoint directory (used by ``DataFrame.checkpoint``) at the
+    session's checkpoint folder when the context has none yet."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(f"{root}/vigil/rdd")
+    return root
+
+
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A path below the checkpoint root; ``fresh`` adds a unique leaf for one run."""
     path = "/".join([checkpoint_root(spark), "vigil", *parts])
