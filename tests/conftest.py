@@ -28,10 +28,9 @@ def spark():
         builder = builder.config(key, value)
     session = (builder.config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-ckpt-", dir="/tmp"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vigil-ckpt-"))
     yield session
 
 
