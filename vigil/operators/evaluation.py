@@ -191,3 +191,6 @@ def feature_median_sql(rows_sql: str, features: Sequence[str]) -> str:
     parts = [f"SELECT '{c}' AS feature, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS median, "
              f"count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM ({rows_sql}) r" for c in features]
     return f"SELECT * FROM ({' UNION ALL '.join(parts)}) m WHERE median IS NOT NULL"
+
+# Reference SQL for the ROC-AUC of the admission severity score.
+SEVERITY_SCORE_AUC_SQL = score_auc_sql("saps_i")

@@ -15,6 +15,8 @@ from vigil.functions import round_half_even
 from vigil.functions.sql_text import round2_sql
 from vigil.operators.constants import ICU_TYPE_CODES
 from vigil.sources.schemas import hyperparam_columns
+from vigil.operators.mtgp import POINT_GATE_SQL
+from vigil.operators.static import REPAIRED_STATIC_TABLE_SQL
 
 LABEL = "mortality"
 ID = "recordid"
@@ -195,3 +197,9 @@ def column_profile_sql(table_sql: str, columns) -> str:
   avg(CAST({c} AS DOUBLE)) AS mean, stddev_samp(CAST({c} AS DOUBLE)) AS std,
   min(CAST({c} AS DOUBLE)) AS min, max(CAST({c} AS DOUBLE)) AS max FROM ({table_sql}) t""" for c in columns]
     return " UNION ALL ".join(parts)
+
+# Reference SQL for indicators, the training table, death rates and the hand-over check.
+ICU_INDICATORS_SQL = icu_indicator_sql(REPAIRED_STATIC_TABLE_SQL)
+TRAINING_TABLE_SQL = training_table_sql(REPAIRED_STATIC_TABLE_SQL)
+DEATH_RATE_BY_ICU_TYPE_SQL = death_rate_by_icu_type_sql(REPAIRED_STATIC_TABLE_SQL)
+HANDOVER_CHECK_SQL = handover_check_sql(POINT_GATE_SQL)

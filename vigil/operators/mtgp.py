@@ -30,6 +30,7 @@ from vigil.operators.constants import (
     TIME_SCALE_MINUTES,
 )
 from vigil.sources.schemas import hyperparam_columns
+from vigil.operators.cleaning import CLEAN_LONG_TABLE_SQL
 
 # Bounds on one record's design: likelihood scores take dense n x n matrices, fits
 # repeat them for every optimiser step.
@@ -385,3 +386,9 @@ def coupling_correlation_sql(tasks: Sequence[str] = DEFAULT_TASKS) -> str:
                          f"greatest(-1.0, least(1.0, {b(i, j)} / nullif(sqrt({b(i, i)} * {b(j, j)}), 0))) AS rho "
                          f"FROM gp_hyperparams")
     return " UNION ALL ".join(parts)
+
+# Reference SQL for gating, task discovery, design shapes and coupling correlations.
+POINT_GATE_SQL = point_gate_sql(CLEAN_LONG_TABLE_SQL)
+DYNAMIC_PARAMETERS_SQL = dynamic_parameters_sql(CLEAN_LONG_TABLE_SQL)
+DESIGN_SHAPE_SQL = design_shape_sql(CLEAN_LONG_TABLE_SQL)
+COUPLING_CORRELATION_SQL = coupling_correlation_sql()

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from vigil.functions import elapsed_minutes, format_fixed2, parse_number, round_half_even
 from vigil.functions.sql_text import round2_sql
 from vigil.operators.constants import SAX_PARAMETERS
+from vigil.operators.cleaning import CLEAN_LONG_TABLE_SQL
+from vigil.operators.static import REPAIRED_STATIC_TABLE_SQL
 
 QUARTILES = (0.25, 0.5, 0.75)
 DESCRIBE_COLUMNS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
@@ -372,3 +374,12 @@ def record_points_sql(long_sql: str, parameters=SAX_PARAMETERS) -> str:
 SELECT recordid, parameter, bucket AS time_min, value FROM ({record_minute_means_sql(long_sql, 1)}) c
 WHERE parameter IN ({names})
 """
+
+# Reference SQL for the record and static profiles, over the input tables.
+RECORD_MINUTE_MEANS_SQL = record_minute_means_sql(CLEAN_LONG_TABLE_SQL)
+RECORD_DESCRIPTION_SQL = record_description_sql(CLEAN_LONG_TABLE_SQL)
+RECORD_PAIR_CORRELATION_SQL = record_pair_correlation_sql(CLEAN_LONG_TABLE_SQL)
+RECORD_TOP_PAIRS_SQL = record_top_pairs_sql(CLEAN_LONG_TABLE_SQL)
+RECORD_POINTS_SQL = record_points_sql(CLEAN_LONG_TABLE_SQL)
+STATIC_MISSING_SHARE_SQL = static_missing_share_sql(REPAIRED_STATIC_TABLE_SQL)
+STATIC_DESCRIPTION_SQL = static_description_sql(REPAIRED_STATIC_TABLE_SQL)

@@ -16,6 +16,7 @@ from vigil.operators.constants import (
     STATIC_PARAMETERS,
     WEIGHT_LIMIT,
 )
+from vigil.operators.cleaning import CLEAN_LONG_TABLE_SQL
 
 STATIC_COLUMNS = ["recordid", "Age", "Gender", "Height", "ICUType", "Weight"]
 
@@ -79,3 +80,6 @@ SELECT recordid,
   CASE WHEN Weight > 300 THEN Weight / 2.20462 WHEN Weight > 0 THEN Weight END AS Weight
 FROM ({last_static_values_sql(long_sql)}) s
 """
+
+# Reference SQL for the repaired static table, over ``vitals_raw``.
+REPAIRED_STATIC_TABLE_SQL = repaired_static_table_sql(CLEAN_LONG_TABLE_SQL)
