@@ -49,14 +49,14 @@ def newest_deliveries(lines: DataFrame) -> DataFrame:
     index is measured small, otherwise a shuffle join whose hot partition adaptive
     execution splits. Copies are equal in every column and rare, so the lines are
     shuffled once on the line key (which spreads even a very large file evenly) and the
-    copies are removed after that shuffle, without a map-side combine that would cost
-    a hash probe per line for almost no reduction.
+    copies are removed after that shuffle. Rows equal in the delivery keys and line
+    number are copies, so only those four columns are hashed, not the long texts.
     """
     index = newest_delivery_index(lines)
     current = lines.join(index, DELIVERY_KEYS, "left_semi")
     return (current.select(*DELIVERY_KEYS, "recordid", "line_no", "time_text", "parameter", "value_text")
             .repartition("folder", "file_name", "line_no")
-            .distinct())
+            .dropDuplicates([*DELIVERY_KEYS, "line_no"]))
 
 
 def record_file_index(raw: DataFrame) -> DataFrame:
