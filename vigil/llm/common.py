@@ -7,22 +7,29 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vigil.session import work_dir
 
-# A word is a run of bytes other than the space and the five ASCII controls from tab to
-# carriage return. ``bytes.split`` without an argument splits at exactly these.
-WORD_PATTERN = "[^\\x20\\x09-\\x0D]+"
-
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
+    """A 64-bit hash of each word.
+
+    A word is a run of bytes other than the space and the five ASCII controls from tab to
+    carriage return. ``bytes.split`` without an argument splits at exactly these.
+    """
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def split_words(text: Column) -> Column:
+    """The words of a text as an array. Splitting at one character avoids regular expressions."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def text_key(column: str):
     """A 16-byte digest of a text, null for a null text."""
     return F.unhex(F.md5(F.col(column).cast("binary")))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from vigil.llm.common import WORD_PATTERN, staged
+from vigil.llm.common import split_words, staged
 from vigil.sources.tables import read_table
 
 # Entropy to reach, as a share of that of equal weights.
@@ -24,7 +24,7 @@ ROUNDS = 5
 
 def word_count(text_column: str) -> Column:
     """The number of words of a text; 0 for null."""
-    return F.coalesce(F.regexp_count(F.col(f"`{text_column}`"), F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
+    return F.coalesce(F.size(split_words(F.col(f"`{text_column}`"))), F.lit(0)).cast("bigint")
 
 
 def source_tokens(rows: DataFrame) -> DataFrame:

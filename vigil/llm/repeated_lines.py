@@ -5,22 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.common import staged
+from vigil.llm.common import split_words, staged
 from vigil.sources.tables import read_table
 
 # Lines with fewer words are only compared for equality: one word is too much of them.
 MIN_WORDS = 10
-SPACES = "[\\x20\\x09-\\x0D]+"
-
-
-def line_words(line: Column) -> Column:
-    return F.filter(F.split(line, SPACES), lambda w: w != "")
-
-
-def lines_of(texts: DataFrame) -> DataFrame:
-    """(doc, no, line) of every line with a word, from rows of (doc, text)."""
-    return (texts.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "line"))
-            .filter(F.col("line").rlike("[^\\x20\\x09-\\x0D]")))
 
 
 def half_keys(words: Column) -> Column:
@@ -92,8 +81,9 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).filter("doc is not null")
-    text_lines = lines_of(texts).withColumn("id", F.xxhash64("line"))
-    split = text_lines.select("doc", "no", "id", line_words(F.col("line")).alias("words"))
+    text_lines = (texts.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "line"))
+                  .select("doc", "no", F.xxhash64("line").alias("id"), split_words(F.col("line")).alias("words")))
+    split = text_lines.filter(F.size("words") > 0)
     lines = staged(spark, split.select("doc", "no", "id", half_keys(F.col("words")).alias("halves")), "lines")
     place = F.struct("doc", "no")
     firsts = lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -103,7 +93,7 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     near = halves.join(shared, "half").select("id").distinct()
     wanted = near.join(firsts, "id").select("id", "first.doc", "first.no")
     candidates = staged(spark, text_lines.join(wanted, ["id", "doc", "no"]).select(
-        F.col("id").alias("line"), F.struct("doc", "no").alias("first"), line_words(F.col("line")).alias("words"))
+        F.col("id").alias("line"), F.struct("doc", "no").alias("first"), "words")
         .dropDuplicates(["line"]), "line-candidates")
     partners = earliest_partners(deletion_neighbourhood(candidates))
 
@@ -126,7 +116,7 @@ def remove_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the numbers of its lines and of those that earlier lines repeat, and which these are."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    n_lines = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]")))
+    n_lines = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.trim(line, F.lit(" \t\v\f\r")) != ""))
     found = repeated_lines(documents).withColumnRenamed("doc", "doc_id")
     return (documents.select("doc_id", n_lines.cast("bigint").alias("n_lines")).join(found, "doc_id", "left")
             .select("doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).cast("bigint").alias("n_removed"),
