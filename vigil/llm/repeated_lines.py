@@ -82,8 +82,8 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).filter("doc is not null")
     text_lines = (texts.select("doc", F.posexplode(F.split("text", "\n")).alias("no", "line"))
-                  .select("doc", "no", F.xxhash64("line").alias("id"), split_words(F.col("line")).alias("words")))
-    split = text_lines.filter(F.size("words") > 0)
+                  .select("doc", "no", F.xxhash64("line").alias("id"), "line"))
+    split = text_lines.select("doc", "no", "id", split_words(F.col("line")).alias("words")).filter(F.size("words") > 0)
     lines = staged(spark, split.select("doc", "no", "id", half_keys(F.col("words")).alias("halves")), "lines")
     place = F.struct("doc", "no")
     firsts = lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -93,7 +93,7 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     near = halves.join(shared, "half").select("id").distinct()
     wanted = near.join(firsts, "id").select("id", "first.doc", "first.no")
     candidates = staged(spark, text_lines.join(wanted, ["id", "doc", "no"]).select(
-        F.col("id").alias("line"), F.struct("doc", "no").alias("first"), "words")
+        F.col("id").alias("line"), F.struct("doc", "no").alias("first"), split_words(F.col("line")).alias("words"))
         .dropDuplicates(["line"]), "line-candidates")
     partners = earliest_partners(deletion_neighbourhood(candidates))
 
