@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
+from vigil.functions.parsing import elapsed_minutes
 from vigil.operators import cleaning, sax
 from vigil.plans import sax_jobs as jobs
 
@@ -54,3 +55,16 @@ def test_matrix_and_radar(spark):
 
 def test_breakpoints():
     assert [round(b, 6) for b in sax.breakpoints(5)] == [-0.841621, -0.253347, 0.253347, 0.841621]
+
+
+def test_constant_signal_has_no_zscores(spark):
+    """Partial sums of equal values can round to a tiny deviation when tasks split them."""
+    rows = spark.range(23, numPartitions=7).select(
+        F.lit(1).cast("bigint").alias("recordid"), F.col("id").alias("line_no"), F.lit("HR").alias("parameter"),
+        F.col("id").alias("time_min"), F.lit(97.3).alias("value"))
+    assert [r.sd for r in sax.signal_stats(rows).collect()] == [0.0]
+
+
+def test_time_with_too_many_digits_is_unreadable(spark):
+    times = spark.createDataFrame([("999999999999999999:00",), ("9223372036854775807:07",), ("01:30",)], "t string")
+    assert [r[0] for r in times.select(elapsed_minutes(F.col("t"))).collect()] == [None, None, 90]

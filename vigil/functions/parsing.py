@@ -53,7 +53,7 @@ def _digits(c: Column) -> Column:
 
 
 def elapsed_minutes(c: Column) -> Column:
-    """``h:m`` text as ``60*h + m`` minutes; NULL when it is not two integer fields.
+    """``h:m`` text as ``60*h + m`` minutes; NULL when it is not two integer fields or too large.
 
     Surrounding whitespace is trimmed; the fields must be plain digits. Built from
     split and translate, which are much cheaper per row than a regular expression.
@@ -61,4 +61,4 @@ def elapsed_minutes(c: Column) -> Column:
     parts = F.split(F.trim(c, F.lit(WHITESPACE)), ":", -1)
     hours, minutes = F.get(parts, 0), F.get(parts, 1)
     valid = (F.size(parts) == 2) & _digits(hours) & _digits(minutes)
-    return F.when(valid, hours.try_cast("bigint") * 60 + minutes.try_cast("bigint"))
+    return F.when(valid, F.try_add(F.try_multiply(hours.try_cast("bigint"), F.lit(60)), minutes.try_cast("bigint")))
