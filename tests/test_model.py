@@ -4,9 +4,11 @@ import math
 import tempfile
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from vigil.operators import gp_numeric, training
+from vigil.operators import gp_numeric, mtgp, training
 from vigil.operators.features import ID, LABEL
 
 
@@ -19,21 +21,66 @@ def test_nlml_worked_example():
     assert math.isclose(value, 3.644072, abs_tol=1e-6)
 
 
-def test_gradient_matches_differences():
+def merged(t, task, y):
+    cells = pd.DataFrame({"t": t, "task": task, "y": y}).groupby(["t", "task"]).y
+    both = cells.agg(["mean", "count"]).reset_index()
+    within = cells.apply(lambda v: ((v - v.mean()) ** 2).sum()).to_numpy()
+    return both["t"].to_numpy(), both["task"].to_numpy(), both["mean"].to_numpy(), both["count"].to_numpy(float), within
+
+
+@pytest.mark.parametrize("block", [64, 5])
+def test_merged_likelihood_and_gradient(block):
+    """One block gives the exact likelihood of all points, repeats included; gradients match differences."""
     rng = np.random.default_rng(3)
-    t = np.sort(rng.uniform(0, 10, 12))
-    task = rng.integers(0, 2, 12)
-    y = rng.normal(size=12)
+    t, task, y = rng.integers(0, 12, 40) / 2.0, rng.integers(0, 2, 40), rng.normal(size=40)
     theta = gp_numeric.pack(1.3, 2.0, rng.normal(size=(2, 2)), np.array([0.4, 0.7]), 0.05)
-    _, grad = gp_numeric.objective(theta, t, task, y, 2)
-    for k in range(len(theta)):
-        step = np.zeros_like(theta)
-        step[k] = 1e-6
-        up, _ = gp_numeric.objective(theta + step, t, task, y, 2)
-        down, _ = gp_numeric.objective(theta - step, t, task, y, 2)
+    ct, ctask, mean, count, within = merged(t, task, y)
+    assert len(ct) < len(t)
+    parts = gp_numeric.windows(ct, ctask, mean, count, 2, block)
+    repeats = (float((count - 1).sum()), float(np.log(count).sum()), float(within.sum()))
+    value, grad = gp_numeric.objective(theta, parts, repeats, 2)
+    exact = gp_numeric.nlml(t, task, y, *gp_numeric.unpack(theta, 2))
+    assert math.isclose(value, exact, rel_tol=1e-9 if block == 64 else 0.1)
+    for k, step in enumerate(np.eye(len(theta)) * 1e-6):
+        up, down = (gp_numeric.objective(theta + s * step, parts, repeats, 2)[0] for s in (1, -1))
         assert math.isclose(grad[k], (up - down) / 2e-6, rel_tol=1e-4, abs_tol=1e-5)
 
 
+def test_infinite_value_leaves_covariance_valid():
+    W, kappa = np.eye(1), np.ones(1)
+    assert gp_numeric.nlml(np.arange(3.0), np.zeros(3, int), np.array([1.0, math.inf, 2.0]), 1, 1, W, kappa, 0.1) == math.inf
+
+
+def made_up_long(spark):
+    """Made-up records: a long smooth signal, one with too few points, one with an infinite value."""
+    rng = np.random.default_rng(5)
+    hours = np.arange(0, 240, 0.5)
+    K = 400 * np.exp(-0.5 * (hours[:, None] - hours) ** 2 / 9.0) + 4 * np.eye(len(hours))
+    y = np.linalg.cholesky(K) @ rng.normal(size=len(hours))
+    rows = [(1, i, int(60 * h), "HR", float(v)) for i, (h, v) in enumerate(zip(hours, y))]
+    rows += [(2, i, i, "HR", 80.0) for i in range(3)]
+    rows += [(3, i, i, "Urine", math.inf if i == 4 else float(i)) for i in range(12)]
+    return spark.createDataFrame([("a", *r) for r in rows], "folder string, recordid bigint, line_no bigint, "
+                                                            "time_min bigint, parameter string, value double")
+
+
+def test_fits_recover_length_scale_and_give_every_record_a_status(spark):
+    long = made_up_long(spark)
+    fits = {r.recordid: r for r in mtgp.mtgp_fits(long).collect()}
+    assert {k: r.status for k, r in fits.items()} == {1: "ok", 2: "too_few", 3: "infinite_value"}
+    assert fits[1].n_points == 480 and 2.3 < fits[1].ell < 3.9 and 2 < fits[1].noise < 8
+    again = {r.recordid: r for r in mtgp.mtgp_fits(long.repartition(7)).collect()}
+    assert math.isclose(again[1].ell, fits[1].ell, rel_tol=1e-3)
+    handover = mtgp.hyperparameter_table(spark.createDataFrame([fits[1]], mtgp.mtgp_fits(long).schema))
+    hidden = long.filter("recordid = 1 and line_no % 10 != 4")
+    filled = {r.time_h: r for r in mtgp.mtgp_fill_gaps(hidden, handover, step_h=0.5, noise=fits[1].noise)
+              .filter("task = 0").collect()}
+    gaps = [r for r in long.filter("recordid = 1 and line_no % 10 = 4").collect()]
+    errors = [filled[r.time_min / 60].mean - r.value for r in gaps]
+    assert len(gaps) == 48 and not any(filled[r.time_min / 60].observed for r in gaps)
+    assert math.sqrt(sum(e * e for e in errors) / len(errors)) < 5
+
+
 def made_up_features(spark, n=120):
     # Made-up feature rows for the test: risk rises with x1; x2 holds nulls, NaN and infinities.
     rng = np.random.default_rng(7)

@@ -3,9 +3,9 @@
 Tasks are signals (``HR``, ``RespRate``, ...) coded by their position in the task list.
 A record's design is its rows of those tasks as (hours, task, raw value). Fits and
 likelihood scores run one record per group inside ``applyInPandas``; everything Spark
-can state natively (gating, counting, shapes, coupling correlations) stays native, and
-records are sized before any points travel to Python so that no group carries more
-than ``max_points`` rows.
+can state natively (gating, counting, shapes, coupling correlations) stays native. For
+fits and gap filling, a task's points of one minute are first merged into a cell, so
+what a group carries is bounded by the length of the stay.
 """
 
 from __future__ import annotations
@@ -32,11 +32,8 @@ from vigil.operators.constants import (
 from vigil.sources.schemas import hyperparam_columns
 from vigil.operators.cleaning import CLEAN_LONG_TABLE_SQL
 
-# Bounds on one record's design: likelihood scores take dense n x n matrices, fits
-# repeat them for every optimiser step.
+# A likelihood score of a handed-over row takes one dense n x n matrix.
 NLML_MAX_POINTS = 20000
-FIT_MAX_POINTS = 1500
-FIT_MAX_ITER = 100
 
 
 def task_index(tasks: Sequence[str] = DEFAULT_TASKS) -> Column:
@@ -168,15 +165,15 @@ def _score_group(num_tasks: int, noise: float):
     def score(points: pd.DataFrame, hyper: pd.DataFrame) -> pd.DataFrame:
         t, task, y = _sorted_design(points)
         out = []
-        for _, h in hyper.iterrows():
+        for rid, (_, h) in zip(hyper["recordid"], hyper.iterrows()):
             W = np.array([[h[f"W_{i}_{j}"] for j in range(num_tasks)] for i in range(num_tasks)])
             kappa = np.array([h[f"kappa_{i}"] for i in range(num_tasks)])
             try:
                 value = gp_numeric.nlml(t, task, y, h["sigma2"], h["ell"], W, kappa, noise)
-                status = "ok" if math.isfinite(value) else "not_positive_definite"
+                status = "ok"
             except gp_numeric.NotPositiveDefinite:
                 value, status = None, "not_positive_definite"
-            out.append((int(h["recordid"]), len(y), status, value if status == "ok" else None))
+            out.append((int(rid), len(y), status, value))
         return pd.DataFrame(out, columns=["recordid", "n_points", "status", "nlml"])
 
     return score
@@ -209,65 +206,76 @@ def mtgp_nlml(long: DataFrame, hyperparams: DataFrame, tasks: Sequence[str] = DE
     return static_rows.unionByName(scored)
 
 
+def design_cells(long: DataFrame, tasks: Sequence[str] = DEFAULT_TASKS) -> DataFrame:
+    """Points merged per (record, task, minute): ``points``, their ``mean`` and squared deviations.
+
+    The model gives the points of a cell the same signal, so these three values carry all that its
+    likelihood needs. Partial aggregation spreads a very long record over the tasks that read it.
+    ``infinite`` marks cells with an infinite value.
+    """
+    infinite = F.abs("y") == float("inf")
+    return (design_rows(long, tasks).groupBy("recordid", "task", "time_min", "time_h")
+            .agg(F.count("*").alias("points"), F.avg("y").alias("mean"),
+                 (F.var_pop("y") * F.count("*")).alias("within"), F.max(infinite).alias("infinite")))
+
+
 def fit_schema(num_tasks: int) -> T.StructType:
     return T.StructType(
-        [T.StructField("recordid", T.LongType()), T.StructField("n_points", T.LongType())]
+        [T.StructField("recordid", T.LongType())]
         + [T.StructField(c, T.DoubleType()) for c in hyperparam_columns(num_tasks)]
         + [T.StructField("noise", T.DoubleType()), T.StructField("nlml", T.DoubleType()),
-           T.StructField("iterations", T.IntegerType()), T.StructField("status", T.StringType())])
+           T.StructField("iterations", T.IntegerType())])
 
 
-def _fit_group(num_tasks: int, seed: int, restarts: int, max_iter: int, noise: float):
-    cols = hyperparam_columns(num_tasks)
+def _fit_group(num_tasks: int, seed: int):
+    names = [f.name for f in fit_schema(num_tasks).fields]
 
-    def fit(points: pd.DataFrame) -> pd.DataFrame:
-        rid = int(points["recordid"].iloc[0])
-        t, task, y = _sorted_design(points)
-        row = {"recordid": rid, "n_points": len(y), "noise": None, "nlml": None, "iterations": None}
-        row.update({c: None for c in cols})
-        try:
-            theta, value, iters = gp_numeric.fit(t, task, y, num_tasks, seed=[seed, rid],
-                                                 restarts=restarts, max_iter=max_iter, noise=noise)
-            if theta is None or not np.all(np.isfinite(theta)) or not math.isfinite(value):
-                row["status"] = "failed"
-            else:
-                sigma2, ell, W, kappa, nz = gp_numeric.unpack(theta, num_tasks)
-                vals = [sigma2, ell, *W.ravel().tolist(), *kappa.tolist()]
-                row.update(dict(zip(cols, vals)))
-                row.update({"noise": nz, "nlml": value, "iterations": int(iters), "status": "ok"})
-        except Exception:
-            row["status"] = "failed"
-        return pd.DataFrame([row], columns=["recordid", "n_points", *cols, "noise", "nlml", "iterations", "status"])
+    def fit(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+        rid, start = int(key[0]), int(key[1])
+        theta, value, steps = gp_numeric.fit(
+            cells["time_h"].to_numpy(float), cells["task"].to_numpy(int), cells["mean"].to_numpy(float),
+            cells["points"].to_numpy(float), cells["within"].to_numpy(float), num_tasks, seed=[seed, abs(rid), start])
+        if not math.isfinite(value):
+            return pd.DataFrame(columns=names)
+        sigma2, ell, W, kappa, noise = gp_numeric.unpack(theta, num_tasks)
+        values = [sigma2, ell, *W.ravel(), *kappa, noise, value]
+        if not np.all(np.isfinite(values)) or min(sigma2, ell, *kappa) <= 0:
+            return pd.DataFrame(columns=names)
+        return pd.DataFrame([[rid, *values, steps]], columns=names)
 
     return fit
 
 
+def _heavy_partitions(df: DataFrame) -> int:
+    """Partitions for work that is heavy per row: adaptive execution would merge them by size."""
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism * 4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def mtgp_fits(long: DataFrame, tasks: Sequence[str] = DEFAULT_TASKS, min_points: int = MIN_POINTS,
-              seed: int = DEFAULT_SEED, restarts: int = GP_RESTARTS, max_iter: int = FIT_MAX_ITER,
-              max_points: int = FIT_MAX_POINTS, noise: float = GP_NOISE) -> DataFrame:
-    """Fit one model per gated record; one row per record with its status.
+              seed: int = DEFAULT_SEED, starts: int = GP_RESTARTS) -> DataFrame:
+    """Fit one model per record with points, whatever its size; one row per record with its status.
 
     ``ok`` rows carry the 2 + T^2 + T hyperparameters (plus noise and NLML, which are not
-    features). Records with fewer than ``min_points`` points are not fitted; records
-    above ``max_points`` get status ``too_many`` without their points leaving Spark.
-    The work is heavy per group and light to shuffle, so records are spread over an
-    explicit number of partitions that adaptive execution does not merge.
+    features) of the best of ``starts`` fits, each of which is a group of its own. The other
+    statuses are ``too_few`` (under ``min_points`` points), ``infinite_value`` and ``failed``
+    (no start reached a valid model); their hyperparameters are NULL.
     """
-    rows, sizes = _points_by_size(long, tasks)
-    num_tasks = len(tasks)
-    schema = fit_schema(num_tasks)
-    too_many = (sizes.filter(F.col("n_points") > max_points)
-                .select("recordid", "n_points",
-                        *[F.lit(None).cast("double").alias(c) for c in hyperparam_columns(num_tasks)],
-                        F.lit(None).cast("double").alias("noise"), F.lit(None).cast("double").alias("nlml"),
-                        F.lit(None).cast("int").alias("iterations"), F.lit("too_many").alias("status")))
-    fit_ids = sizes.filter(F.col("n_points").between(min_points, max_points)).select("recordid")
-    pts = rows.join(fit_ids, "recordid", "left_semi").select(
-        "recordid", "folder", "line_no", "time_min", "task", "time_h", "y")
-    parts = max(1, long.sparkSession.sparkContext.defaultParallelism * 4)
-    fitted = (pts.repartition(parts, "recordid").groupBy("recordid")
-              .applyInPandas(_fit_group(num_tasks, seed, restarts, max_iter, noise), schema))
-    return fitted.unionByName(too_many)
+    cells = design_cells(long, tasks)
+    records = cells.groupBy("recordid").agg(F.sum("points").alias("n_points"), F.max("infinite").alias("_infinite"))
+    fit_ids = records.filter((F.col("n_points") >= min_points) & ~F.col("_infinite")).select("recordid")
+    schema = fit_schema(len(tasks))
+    tried = (cells.join(fit_ids, "recordid", "left_semi")
+             .select("recordid", "task", "time_h", "points", "mean", "within",
+                     F.explode(F.sequence(F.lit(0), F.lit(starts - 1))).alias("start"))
+             .repartition(_heavy_partitions(long), "recordid", "start").groupBy("recordid", "start")
+             .applyInPandas(_fit_group(len(tasks), seed), schema))
+    values = [f.name for f in schema.fields[1:]]
+    best = (tried.groupBy("recordid").agg(F.min_by(F.struct(*values), F.struct("nlml", "ell")).alias("_best"))
+            .select("recordid", "_best.*"))
+    status = (F.when(F.col("n_points") < min_points, "too_few").when(F.col("_infinite"), "infinite_value")
+              .when(F.col("nlml").isNull(), "failed").otherwise("ok"))
+    return records.join(best, "recordid", "left").select("recordid", "n_points", *values, status.alias("status"))
 
 
 def hyperparameter_table(fits: DataFrame, num_tasks: int = len(DEFAULT_TASKS)) -> DataFrame:
@@ -286,25 +294,25 @@ FILL_SCHEMA = T.StructType([
 def _fill_group(tasks: Sequence[str], step_h: float, noise: float):
     num_tasks = len(tasks)
 
-    def fill(points: pd.DataFrame, hyper: pd.DataFrame) -> pd.DataFrame:
-        if points.empty or hyper.empty:
+    def fill(key: tuple, cells: pd.DataFrame, hyper: pd.DataFrame) -> pd.DataFrame:
+        if cells.empty or hyper.empty:
             return pd.DataFrame(columns=[f.name for f in FILL_SCHEMA.fields])
         h = hyper.iloc[0]
-        rid = int(h["recordid"])
-        t, task, y = _sorted_design(points)
+        t, task = cells["time_h"].to_numpy(float), cells["task"].to_numpy(int)
         W = np.array([[h[f"W_{i}_{j}"] for j in range(num_tasks)] for i in range(num_tasks)])
         kappa = np.array([h[f"kappa_{i}"] for i in range(num_tasks)])
         grid = np.arange(0.0, math.floor(t.max() / step_h) * step_h + step_h / 2, step_h)
         t_star = np.tile(grid, num_tasks)
         task_star = np.repeat(np.arange(num_tasks), len(grid))
         try:
-            mean, var = gp_numeric.predict(t, task, y, t_star, task_star, h["sigma2"], h["ell"], W, kappa, noise)
+            mean, var = gp_numeric.predict(t, task, cells["mean"].to_numpy(float), cells["points"].to_numpy(float),
+                                           t_star, task_star, h["sigma2"], h["ell"], W, kappa, noise)
         except np.linalg.LinAlgError:
-            return pd.DataFrame(columns=[f.name for f in FILL_SCHEMA.fields])
+            mean = var = None
         cell = np.floor(t / step_h).astype(int)
         seen = set(zip(task.tolist(), cell.tolist()))
         observed = [(int(k), int(round(g / step_h))) in seen for k, g in zip(task_star, t_star)]
-        return pd.DataFrame({"recordid": rid, "task": task_star.astype("int32"),
+        return pd.DataFrame({"recordid": int(key[0]), "task": task_star.astype("int32"),
                              "parameter": [tasks[k] for k in task_star], "time_h": t_star,
                              "mean": mean, "variance": var, "observed": observed})
 
@@ -312,27 +320,47 @@ def _fill_group(tasks: Sequence[str], step_h: float, noise: float):
 
 
 def mtgp_fill_gaps(long: DataFrame, hyperparams: DataFrame, tasks: Sequence[str] = DEFAULT_TASKS,
-                   step_h: float = 1.0, noise: float = GP_NOISE, max_points: int = FIT_MAX_POINTS) -> DataFrame:
+                   step_h: float = 1.0, noise: float = GP_NOISE) -> DataFrame:
     """Predictive mean and variance of every task on a regular grid of each record's stay.
 
     Uses the handed-over hyperparameters of records with a single distinct version (the
     others are quarantined by the hand-over check). ``observed`` marks grid cells that
     hold a measurement of the task, so the filled gaps are the rows where it is false.
+    Infinite values count as missing. Where the hyperparameters give no valid covariance,
+    ``mean`` and ``variance`` are NULL.
     """
     cols = hyperparam_columns(len(tasks))
     versions = hyperparams.groupBy("recordid").agg(F.count_distinct(*[F.col(c) for c in cols]).alias("_v"))
     single = hyperparams.join(versions.filter(F.col("_v") == 1), "recordid", "left_semi").dropDuplicates(["recordid"])
-    rows, sizes = _points_by_size(long, tasks)
-    ok_ids = sizes.filter(F.col("n_points").between(1, max_points)).select("recordid")
-    hp = single.join(ok_ids, "recordid", "left_semi")
-    pts = rows.join(hp.select("recordid"), "recordid", "left_semi").select(
-        "recordid", "folder", "line_no", "time_min", "task", "time_h", "y")
-    parts = max(1, long.sparkSession.sparkContext.defaultParallelism * 2)
-    return (pts.repartition(parts, "recordid").groupBy("recordid")
-            .cogroup(hp.repartition(parts, "recordid").groupBy("recordid"))
+    finite = long.filter(F.abs("value") < float("inf"))
+    cells = design_cells(finite, tasks).select("recordid", "task", "time_h", "points", "mean")
+    parts = _heavy_partitions(long)
+    return (cells.repartition(parts, "recordid").groupBy("recordid")
+            .cogroup(single.repartition(parts, "recordid").groupBy("recordid"))
             .applyInPandas(_fill_group(list(tasks), step_h, noise), FILL_SCHEMA))
 
 
+def record_gap_share(long: DataFrame, tasks: Sequence[str] = DEFAULT_TASKS, cell_minutes: int = 60) -> DataFrame:
+    """Per record and task, the share of its stay's grid cells without a measurement.
+
+    The grid runs from the record's first to its last cell with a point of any task. Tasks that
+    the record lacks have a share of 1.
+    """
+    cell = F.floor(F.col("time_min") / cell_minutes)
+    per_task = (design_rows(long, tasks).groupBy("recordid", "task", cell.alias("_cell")).agg(F.lit(1))
+                .groupBy("recordid", "task")
+                .agg(F.count("*").alias("_held"), F.min("_cell").alias("_first"), F.max("_cell").alias("_last")))
+    # At most one entry per task and record meets here.
+    grids = (per_task.groupBy("recordid")
+             .agg((F.max("_last") - F.min("_first") + 1).cast("bigint").alias("cells"),
+                  F.map_from_entries(F.collect_list(F.struct("task", "_held"))).alias("_by_task")))
+    names = F.array(*[F.struct(F.lit(i).alias("task"), F.lit(t).alias("parameter")) for i, t in enumerate(tasks)])
+    empty = F.col("cells") - F.coalesce(F.try_element_at("_by_task", F.col("_t.task")), F.lit(0))
+    return (grids.withColumn("_t", F.explode(names))
+            .select("recordid", "_t.task", "_t.parameter", "cells", empty.cast("bigint").alias("empty_cells"))
+            .withColumn("gap_share", F.col("empty_cells") / F.col("cells")))
+
+
 # Reference SQL (``long_sql`` is a query text for the clean long table).
 def _task_case_sql(tasks: Sequence[str]) -> str:
     whens = " ".join(f"WHEN '{t}' THEN {i}" for i, t in enumerate(tasks))
@@ -387,8 +415,22 @@ def coupling_correlation_sql(tasks: Sequence[str] = DEFAULT_TASKS) -> str:
                          f"FROM gp_hyperparams")
     return " UNION ALL ".join(parts)
 
+
+def gap_share_sql(long_sql: str, tasks: Sequence[str] = DEFAULT_TASKS) -> str:
+    values = ", ".join(f"({i}, '{t}')" for i, t in enumerate(tasks))
+    return f"""
+WITH p AS (SELECT DISTINCT recordid, {_task_case_sql(tasks)} AS task, CAST(floor(time_min / 60) AS BIGINT) AS cell
+           FROM ({long_sql}) l WHERE {_task_case_sql(tasks)} IS NOT NULL),
+g AS (SELECT recordid, max(cell) - min(cell) + 1 AS cells FROM p GROUP BY recordid)
+SELECT g.recordid, CAST(t.task AS INTEGER) AS task, t.parameter, g.cells, g.cells - count(p.cell) AS empty_cells,
+       (g.cells - count(p.cell)) / g.cells AS gap_share
+FROM g CROSS JOIN (VALUES {values}) t(task, parameter)
+LEFT JOIN p ON p.recordid = g.recordid AND p.task = t.task GROUP BY ALL
+"""
+
 # Reference SQL for gating, task discovery, design shapes and coupling correlations.
 POINT_GATE_SQL = point_gate_sql(CLEAN_LONG_TABLE_SQL)
 DYNAMIC_PARAMETERS_SQL = dynamic_parameters_sql(CLEAN_LONG_TABLE_SQL)
 DESIGN_SHAPE_SQL = design_shape_sql(CLEAN_LONG_TABLE_SQL)
 COUPLING_CORRELATION_SQL = coupling_correlation_sql()
+GAP_SHARE_SQL = gap_share_sql(CLEAN_LONG_TABLE_SQL)

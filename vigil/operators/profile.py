@@ -30,6 +30,11 @@ def named(name: str = "parameter") -> Column:
     return c.isNotNull() & c.rlike(r"\S")
 
 
+def cell_mean(value: str) -> Column:
+    """The mean, held between the extremes: equal values have exactly that value as their mean."""
+    return F.greatest(F.min(value), F.least(F.max(value), F.avg(value)))
+
+
 # ---- cohort extract --------------------------------------------------------------
 
 def cohort_long(series: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def cohort_time_pivot(cohort: DataFrame) -> DataFrame:
     """Mean of all patients' values per (minute, parameter), with the number averaged."""
     return (cohort.filter(F.col("time_min").isNotNull() & F.col("value").isNotNull())
             .groupBy("time_min", "parameter")
-            .agg(F.avg("value").alias("value"), F.count("*").alias("n")))
+            .agg(cell_mean("value").alias("value"), F.count("*").alias("n")))
 
 
 def cohort_missing_percent(cells: DataFrame) -> DataFrame:
@@ -67,7 +72,7 @@ def record_time_pivot(long: DataFrame, grain: int = 1) -> DataFrame:
     return (long.filter(named())
             .withColumn("bucket", bucket)
             .groupBy("recordid", "bucket", "parameter")
-            .agg(F.avg("value").alias("value"), F.count("*").alias("n")))
+            .agg(cell_mean("value").alias("value"), F.count("*").alias("n")))
 
 
 def record_series(long: DataFrame, recordids: Sequence[int] | None = None,
@@ -119,17 +124,6 @@ def summary_lines(description: DataFrame) -> DataFrame:
 
 # ---- correlations ----------------------------------------------------------------
 
-# Relative spread below which a series counts as constant. Cell means of equal values can
-# differ in the last bit depending on summation order; real measurements differ far more.
-CONSTANT_TOLERANCE = 1e-9
-
-
-def varies(lo: Column, hi: Column) -> Column:
-    """Whether a series with extremes ``lo`` and ``hi`` is not constant."""
-    scale = F.greatest(F.abs(lo), F.abs(hi))
-    return (hi - lo) > F.lit(CONSTANT_TOLERANCE) * scale
-
-
 def _pearson(sxy: Column, sxx: Column, syy: Column, n: Column, x_varies: Column, y_varies: Column) -> Column:
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
     clipped = F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
@@ -148,8 +142,8 @@ def _co_moments(cells: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame
             .groupBy(*keys, "param1", "param2")
             .agg(F.count("*").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
                  F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-                 varies(F.min("x"), F.max("x")).alias("x_varies"),
-                 varies(F.min("y"), F.max("y")).alias("y_varies")))
+                 (F.min("x") < F.max("x")).alias("x_varies"),
+                 (F.min("y") < F.max("y")).alias("y_varies")))
 
 
 def _correlations(cells: DataFrame, keys: Sequence[str], bucket: str, upper_pairs: DataFrame) -> DataFrame:
@@ -161,7 +155,7 @@ def _correlations(cells: DataFrame, keys: Sequence[str], bucket: str, upper_pair
                      F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
     lower = upper.select(*keys, F.col("param2").alias("param1"), F.col("param1").alias("param2"), "corr", "n")
     diag = (cells.groupBy(*keys, "parameter")
-            .agg(F.count("*").alias("n"), varies(F.min("value"), F.max("value")).alias("v"))
+            .agg(F.count("*").alias("n"), (F.min("value") < F.max("value")).alias("v"))
             .select(*keys, F.col("parameter").alias("param1"), F.col("parameter").alias("param2"),
                     F.when((F.col("n") >= 2) & F.col("v"), F.lit(1.0)).alias("corr"), "n"))
     return upper.unionByName(lower).unionByName(diag)
@@ -271,7 +265,7 @@ WHERE parameter IS NOT NULL AND regexp_matches(parameter, '\S')
 """
 
 COHORT_MINUTE_MEANS_SQL = f"""
-SELECT time_min, parameter, avg(value) AS value, count(*) AS n
+SELECT time_min, parameter, greatest(min(value), least(max(value), avg(value))) AS value, count(*) AS n
 FROM ({COHORT_LONG_SQL}) c WHERE time_min IS NOT NULL AND value IS NOT NULL GROUP BY ALL
 """
 
@@ -313,8 +307,7 @@ joined AS (SELECT {''.join(f'a.{c}, ' for c in keys)}a.parameter AS param1, b.pa
            FROM cells a JOIN cells b ON {on_keys} AND a.{bucket} = b.{bucket}),
 mom AS (SELECT {k + ', ' if k else ''}param1, param2, count(*) AS n, regr_sxy(y, x) AS sxy,
                regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy,
-               max(x) - min(x) > 1e-9 * greatest(abs(min(x)), abs(max(x))) AS xv,
-               max(y) - min(y) > 1e-9 * greatest(abs(min(y)), abs(max(y))) AS yv
+               max(x) > min(x) AS xv, max(y) > min(y) AS yv
         FROM joined GROUP BY ALL)
 SELECT {sel_keys}p.param1, p.param2,
        CASE WHEN m.n >= 2 AND m.xv AND m.yv THEN
@@ -331,7 +324,7 @@ COHORT_PAIR_CORRELATION_SQL = correlation_sql(COHORT_MINUTE_MEANS_SQL, [], "time
 def record_minute_means_sql(long_sql: str, grain: int = 1) -> str:
     return f"""
 SELECT recordid, CAST(floor(time_min / {grain}) AS BIGINT) AS bucket, parameter,
-       avg(value) AS value, count(*) AS n
+       greatest(min(value), least(max(value), avg(value))) AS value, count(*) AS n
 FROM ({long_sql}) l WHERE parameter IS NOT NULL AND regexp_matches(parameter, '\\S') GROUP BY ALL
 """
 
