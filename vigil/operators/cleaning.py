@@ -105,11 +105,14 @@ def long_table(annotated: DataFrame) -> DataFrame:
     return annotated.filter(F.col("status") == "kept").select(*LONG_COLUMNS)
 
 
+def quarantine_reason() -> Column:
+    return F.when(F.col("time_text").isNull(), "null_time").otherwise("malformed_time")
+
+
 def quarantine(annotated: DataFrame) -> DataFrame:
     """Lines set aside because their time cannot be read, with the reason."""
-    reason = F.when(F.col("time_text").isNull(), "null_time").otherwise("malformed_time")
     return (annotated.filter(F.col("status") == "bad_time")
-            .withColumn("reason", reason)
+            .withColumn("reason", quarantine_reason())
             .select(*QUARANTINE_COLUMNS))
 
 
@@ -118,6 +121,14 @@ def ingest_record_files(raw: DataFrame, rules: Rules = RANGE_RULES) -> DataFrame
     return long_table(annotate_lines(raw, rules))
 
 
+def clean_record_folder(lines: DataFrame, rules: Rules = RANGE_RULES) -> tuple[DataFrame, DataFrame]:
+    """Lines of a folder of record files to the clean measurements and the quarantine."""
+    annotated = annotate_delivery_lines(lines, rules)
+    return (annotated.filter("status = 'kept'").select("recordid", "time_min", "parameter", "value"),
+            annotated.filter("status = 'bad_time'").select("file", "time_text", "parameter", "value_text",
+                                                           quarantine_reason().alias("reason")))
+
+
 def data_quality_report(annotated: DataFrame) -> DataFrame:
     """Per exact parameter text (NULL its own group): what ingest did to its lines."""
     status = F.col("status")
@@ -134,12 +145,15 @@ def data_quality_report(annotated: DataFrame) -> DataFrame:
 def write_long_table(long: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the long table as Parquet, partitioned by folder and clustered by record.
 
-    Rows are hash-partitioned on ``recordid`` and sorted by record, parameter and time
-    within each file, so later per-record reads prune row groups and scan in order.
+    Rebalancing gathers each record's lines but splits a record that outgrows a partition, so a
+    very long stay is written by several tasks. ``folder`` stays an ordinary column, with its text
+    as it was; the partitions are named by its copy ``from_folder``.
     """
-    (long.repartition("recordid")
+    (long.hint("rebalance", F.col("recordid"))
      .sortWithinPartitions("recordid", "parameter", "time_min")
-     .write.mode(mode).partitionBy("folder").parquet(path))
+     .withColumn("from_folder", F.col("folder"))
+     # Only a whole overwrite leaves the marker that tells a complete table.
+     .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("from_folder").parquet(path))
 
 
 # Reference SQL: the clean long table and its side outputs, stated over ``vitals_raw``.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators.constants import DEFAULT_SEED, DEFAULT_THRESHOLD
 from vigil.operators.features import ID, LABEL
+from vigil.operators.ranks import quantile, running_counts
 
 RANK_BUCKET_BITS = 10
 
@@ -80,16 +81,16 @@ def stratified_folds(train: DataFrame, k: int = 5, seed: int = DEFAULT_SEED, lab
 def impute_medians(train: DataFrame, features: Sequence[str]) -> DataFrame:
     """Median and NULL count of each feature over the given rows; all-NULL features omitted.
 
-    Exact medians (linear interpolation, so the mean of the two middle values). The
-    training table has one row per stay, and the exact aggregate keeps one entry per
-    distinct value, merged from per-task partial maps.
+    Exact medians by linear interpolation, so the mean of the two middle values.
     """
-    aggs = [F.struct(F.lit(c).alias("feature"),
-                     F.percentile(F.col(c).cast("double"), 0.5).alias("median"),
-                     F.count_if(F.col(c).isNull()).alias("nulls")) for c in features]
-    wide = train.agg(F.array(*aggs).alias("_m"))
-    return (wide.select(F.explode("_m").alias("m")).select("m.*")
-            .filter(F.col("median").isNotNull()))
+    long = train.select(*[F.col(c).cast("double").alias(c) for c in features]).unpivot(
+        [], list(features), "feature", "value")
+    counts = long.groupBy("feature", "value").agg(F.count("*").alias("rows"))
+    nulls = counts.filter("value is null").select("feature", F.col("rows").alias("nulls"))
+    medians = (running_counts(counts.filter("value is not null"), "feature", "value", ["rows"])
+               .groupBy("feature").agg(quantile("value", "rows", 0.5).alias("median")))
+    return (medians.join(nulls, "feature", "left")
+            .select("feature", "median", F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls")))
 
 
 def balanced_weights(train: DataFrame, label: str = LABEL) -> DataFrame:

@@ -16,6 +16,7 @@ from vigil.functions.sql_text import round2_sql
 from vigil.operators.constants import ICU_TYPE_CODES
 from vigil.sources.schemas import hyperparam_columns
 from vigil.operators.mtgp import POINT_GATE_SQL
+from vigil.operators.sax import SYMBOL_GRID_SQL
 from vigil.operators.static import REPAIRED_STATIC_TABLE_SQL
 
 LABEL = "mortality"
@@ -56,12 +57,11 @@ def feature_columns(table: DataFrame) -> list[str]:
     return [c for c in table.columns if c not in (ID, LABEL)]
 
 
-def write_feature_table(table: DataFrame, csv_path: str, parquet_path: str | None = None,
-                        mode: str = "overwrite") -> None:
-    """Write the table as CSV with a header and no index column, and optionally as Parquet."""
-    table.write.mode(mode).option("header", True).csv(csv_path)
-    if parquet_path:
-        table.write.mode(mode).parquet(parquet_path)
+def write_with_csv(table: DataFrame, parquet_path: str, mode: str = "overwrite") -> None:
+    """Write the table as Parquet and, from that, as CSV with a header in ``<parquet_path>_csv``."""
+    table.write.mode(mode).parquet(parquet_path)
+    (table.sparkSession.read.parquet(parquet_path)
+     .write.mode(mode).option("header", True).csv(f"{parquet_path}_csv"))
 
 
 def _profile_struct(c: str) -> Column:
@@ -131,6 +131,13 @@ def outcome_class_balance(outcomes: DataFrame) -> DataFrame:
                     "conflicting"))
 
 
+def mortality_by_symbol(symbols: DataFrame, labels: DataFrame) -> DataFrame:
+    """Deaths and death rate per segment, parameter and SAX symbol (NULL its own group)."""
+    return (symbols.join(labels.filter(F.col(LABEL).isNotNull()), ID).groupBy("segment", "parameter", "symbol")
+            .agg(F.count("*").alias("rows"), F.count_if(F.col(LABEL) == 1).alias("deaths"))
+            .withColumn("death_rate", F.col("deaths") / F.col("rows")))
+
+
 def mortality_by_icu_type(static: DataFrame, labels: DataFrame) -> DataFrame:
     """Deaths, death rate and mean age per ICU type (NULL its own group)."""
     joined = static.join(labels, ID).filter(F.col(LABEL).isNotNull())
@@ -198,8 +205,19 @@ def column_profile_sql(table_sql: str, columns) -> str:
   min(CAST({c} AS DOUBLE)) AS min, max(CAST({c} AS DOUBLE)) AS max FROM ({table_sql}) t""" for c in columns]
     return " UNION ALL ".join(parts)
 
+
+def death_rate_by_symbol_sql(symbols_sql: str) -> str:
+    return f"""
+SELECT segment, parameter, symbol, count(*) AS rows, count(*) FILTER (WHERE mortality = 1) AS deaths,
+       count(*) FILTER (WHERE mortality = 1) / count(*) AS death_rate
+FROM ({symbols_sql}) s JOIN ({OUTCOME_LABELS_SQL}) o USING (recordid)
+WHERE mortality IS NOT NULL GROUP BY ALL
+"""
+
+
 # Reference SQL for indicators, the training table, death rates and the hand-over check.
 ICU_INDICATORS_SQL = icu_indicator_sql(REPAIRED_STATIC_TABLE_SQL)
 TRAINING_TABLE_SQL = training_table_sql(REPAIRED_STATIC_TABLE_SQL)
 DEATH_RATE_BY_ICU_TYPE_SQL = death_rate_by_icu_type_sql(REPAIRED_STATIC_TABLE_SQL)
 HANDOVER_CHECK_SQL = handover_check_sql(POINT_GATE_SQL)
+DEATH_RATE_BY_SYMBOL_SQL = death_rate_by_symbol_sql(SYMBOL_GRID_SQL)

@@ -422,10 +422,10 @@ def gap_share_sql(long_sql: str, tasks: Sequence[str] = DEFAULT_TASKS) -> str:
 WITH p AS (SELECT DISTINCT recordid, {_task_case_sql(tasks)} AS task, CAST(floor(time_min / 60) AS BIGINT) AS cell
            FROM ({long_sql}) l WHERE {_task_case_sql(tasks)} IS NOT NULL),
 g AS (SELECT recordid, max(cell) - min(cell) + 1 AS cells FROM p GROUP BY recordid)
-SELECT g.recordid, CAST(t.task AS INTEGER) AS task, t.parameter, g.cells, g.cells - count(p.cell) AS empty_cells,
-       (g.cells - count(p.cell)) / g.cells AS gap_share
+SELECT g.recordid, CAST(t.task AS INTEGER) AS task, t.parameter, g.cells, g.cells - coalesce(h.held, 0) AS empty_cells,
+       (g.cells - coalesce(h.held, 0)) / g.cells AS gap_share
 FROM g CROSS JOIN (VALUES {values}) t(task, parameter)
-LEFT JOIN p ON p.recordid = g.recordid AND p.task = t.task GROUP BY ALL
+LEFT JOIN (SELECT recordid, task, count(*) AS held FROM p GROUP BY ALL) h ON h.recordid = g.recordid AND h.task = t.task
 """
 
 # Reference SQL for gating, task discovery, design shapes and coupling correlations.

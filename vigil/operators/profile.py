@@ -18,6 +18,7 @@ from vigil.functions import elapsed_minutes, format_fixed2, parse_number, round_
 from vigil.functions.sql_text import round2_sql
 from vigil.operators.constants import SAX_PARAMETERS
 from vigil.operators.cleaning import CLEAN_LONG_TABLE_SQL
+from vigil.operators.ranks import quantile, running_counts
 from vigil.operators.static import REPAIRED_STATIC_TABLE_SQL
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -225,7 +226,14 @@ def static_describe(static: DataFrame, columns: Sequence[str] = ("Age", "Height"
     cols = list(columns)
     long = static.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
         [], cols, "column", "value")
-    present = describe(long.filter(F.col("value").isNotNull()), ["column"])
+    known = long.filter(F.col("value").isNotNull())
+    counts = running_counts(known.groupBy("column", "value").agg(F.count("*").alias("_rows")), "column", "value", ["_rows"])
+    quartiles = counts.groupBy("column").agg(
+        *[quantile("value", "_rows", p).alias(f"q{round(100 * p)}") for p in QUARTILES])
+    present = (known.groupBy("column")
+               .agg(F.count("*").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+                    F.min("value").alias("min"), F.max("value").alias("max"))
+               .join(quartiles, "column").select("column", *DESCRIBE_COLUMNS))
     spark = static.sparkSession
     all_columns = spark.createDataFrame([(c,) for c in cols], "column string")
     out = all_columns.join(present, "column", "left").withColumn(

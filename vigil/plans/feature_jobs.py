@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import evaluation, features, mtgp
-from vigil.plans.ingest_jobs import clean_long, static_table
+from vigil.operators import evaluation, features, mtgp, profile, risk, sax
+from vigil.plans.ingest_jobs import clean_long, static_table, store
+from vigil.plans.mtgp_jobs import fitted_hyperparam_handover
+from vigil.session import stored_table
+from vigil.operators.constants import DEFAULT_TASKS
 from vigil.sources.tables import read_table
 
 
@@ -19,10 +22,35 @@ def icu_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Static features, ICU indicators, handed-over hyperparameters and labels, joined."""
-    return features.feature_table(icu_indicators(spark, tables_dir),
-                                  read_table(spark, tables_dir, "gp_hyperparams"),
-                                  outcome_labels(spark, tables_dir))
+    """Static features, ICU indicators, handed-over hyperparameters and labels, joined and written."""
+    return stored_table(spark, f"{store(spark, tables_dir, 'gp_hyperparams', 'patient_outcomes')}/feature_table",
+                        lambda: features.feature_table(icu_indicators(spark, tables_dir),
+                                                       read_table(spark, tables_dir, "gp_hyperparams"),
+                                                       outcome_labels(spark, tables_dir)),
+                        features.write_with_csv)
+
+
+def feature_table_from_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training table with hyperparameters from this library's own fits, written."""
+    return stored_table(spark, f"{store(spark, tables_dir, 'patient_outcomes')}/feature_table_from_fits",
+                        lambda: features.feature_table(icu_indicators(spark, tables_dir),
+                                                       fitted_hyperparam_handover(spark, tables_dir),
+                                                       outcome_labels(spark, tables_dir)),
+                        features.write_with_csv)
+
+
+def sax_symbol_mortality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which symbolic trajectories go with death: the death rate per segment, parameter and symbol."""
+    return features.mortality_by_symbol(sax.sax_symbols(clean_long(spark, tables_dir)),
+                                        outcome_labels(spark, tables_dir))
+
+
+def risk_factor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each named risk factor separates deaths from survivors."""
+    cells = profile.record_time_pivot(clean_long(spark, tables_dir).filter(F.col("parameter").isin(list(DEFAULT_TASKS))))
+    factors = risk.risk_factors(static_table(spark, tables_dir), profile.record_describe(cells),
+                                mtgp.mtgp_task_correlation(read_table(spark, tables_dir, "gp_hyperparams")))
+    return risk.separation(factors, outcome_labels(spark, tables_dir))
 
 
 def labelled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,8 +62,12 @@ def feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hyperparam_handover_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    gate = mtgp.min_points_gate(clean_long(spark, tables_dir))
-    return features.hyperparam_handover_check(read_table(spark, tables_dir, "gp_hyperparams"), gate)
+    """Check the handed-over hyperparameters; records with conflicting versions go to a quarantine table."""
+    folder = store(spark, tables_dir, "gp_hyperparams")
+    check = stored_table(spark, f"{folder}/hyperparam_check", lambda: features.hyperparam_handover_check(
+        read_table(spark, tables_dir, "gp_hyperparams"), mtgp.min_points_gate(clean_long(spark, tables_dir))))
+    stored_table(spark, f"{folder}/hyperparam_quarantine", lambda: features.hyperparam_quarantine(check))
+    return check
 
 
 def outcome_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

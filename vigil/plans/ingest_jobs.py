@@ -1,31 +1,49 @@
-"""Jobs over record-file deliveries: each takes a session and the folder of input tables."""
+"""Jobs over record-file deliveries: each takes a session and the folder of input tables.
+
+The clean long table and the quarantine are written once below the checkpoint folder, under a key
+made of the input files. All jobs over the same deliveries read them from there.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.operators import cleaning, static
+from vigil.session import input_fingerprint, stored_table, work_dir
 from vigil.sources import records
-from vigil.sources.tables import read_table
+from vigil.sources.tables import read_table, table_path
 
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "vitals_raw")
 
 
+def store(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """The folder of the tables stored for the present content of the named inputs."""
+    key = input_fingerprint(spark, [table_path(tables_dir, n) for n in ("vitals_raw", *names)])
+    return work_dir(spark, "tables", key)
+
+
 def clean_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean long table of measurements built from ``vitals_raw``."""
-    return cleaning.ingest_record_files(raw_lines(spark, tables_dir))
+    return stored_table(spark, f"{store(spark, tables_dir)}/long",
+                        lambda: cleaning.ingest_record_files(raw_lines(spark, tables_dir)),
+                        cleaning.write_long_table).select(*cleaning.LONG_COLUMNS)
 
 
 def ingest_record_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newest deliveries of record files, parsed, range-checked: the clean long table."""
+    """Newest deliveries of record files, parsed, range-checked: the clean long table.
+
+    Writes the long table and the quarantine of lines with unreadable times.
+    """
+    ingest_quarantine(spark, tables_dir)
     return clean_long(spark, tables_dir)
 
 
 def ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose elapsed time cannot be read, with the reason."""
-    return cleaning.quarantine(cleaning.annotate_lines(raw_lines(spark, tables_dir)))
+    return stored_table(spark, f"{store(spark, tables_dir)}/quarantine",
+                        lambda: cleaning.quarantine(cleaning.annotate_lines(raw_lines(spark, tables_dir))))
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

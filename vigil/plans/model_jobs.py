@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import cleaning, features, static, training
+from vigil.operators import training
 from vigil.operators.constants import (
     DEFAULT_LEARNING_RATE,
     DEFAULT_LEAVES,
@@ -20,9 +20,11 @@ from vigil.operators.constants import (
     DEFAULT_THRESHOLD,
     DEFAULT_TREES,
 )
-from vigil.operators.features import ID, LABEL, feature_columns
+from vigil.operators.features import ID, feature_columns
+from vigil.plans.feature_jobs import feature_table
+from vigil.plans.ingest_jobs import ingest_record_files
 from vigil.session import input_fingerprint, table_complete, work_dir
-from vigil.sources.tables import read_table, table_path
+from vigil.sources.tables import table_path
 
 MODEL_INPUTS = ("vitals_raw", "gp_hyperparams", "patient_outcomes")
 
@@ -33,17 +35,6 @@ def model_store(spark: SparkSession, tables_dir: str, trees: int, learning_rate:
     return work_dir(spark, "models", f"{key}-t{trees}-r{learning_rate}-l{leaves}-s{seed}")
 
 
-def _stage(spark: SparkSession, path: str, build, write) -> DataFrame:
-    """Write a stage's table unless a complete copy exists, then read it back."""
-    if not table_complete(spark, path):
-        write(build(), path)
-    return spark.read.parquet(path)
-
-
-def _parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def staged_run(spark: SparkSession, tables_dir: str, trees: int = DEFAULT_TREES,
                learning_rate: float = DEFAULT_LEARNING_RATE, leaves: int = DEFAULT_LEAVES,
                seed: int = DEFAULT_SEED):
@@ -53,17 +44,8 @@ def staged_run(spark: SparkSession, tables_dir: str, trees: int = DEFAULT_TREES,
     stop resumes at the first unfinished stage. Returns ``(store, model, metrics, split, cv)``.
     """
     store = model_store(spark, tables_dir, trees, learning_rate, leaves, seed)
-    raw = read_table(spark, tables_dir, "vitals_raw")
-    long = _stage(spark, f"{store}/long", lambda: cleaning.ingest_record_files(raw),
-                  cleaning.write_long_table).select(*cleaning.LONG_COLUMNS)
-    _stage(spark, f"{store}/quarantine", lambda: cleaning.quarantine(cleaning.annotate_lines(raw)), _parquet)
-    static_rows = _stage(spark, f"{store}/static", lambda: static.static_table(long), _parquet)
-    indicators = _stage(spark, f"{store}/icu_indicators", lambda: features.icu_indicators(static_rows), _parquet)
-    labels = features.outcome_labels(read_table(spark, tables_dir, "patient_outcomes"))
-    table = _stage(spark, f"{store}/feature_table",
-                   lambda: features.feature_table(indicators, read_table(spark, tables_dir, "gp_hyperparams"),
-                                                  labels),
-                   lambda df, path: features.write_feature_table(df, f"{store}/feature_table_csv", path))
+    ingest_record_files(spark, tables_dir)
+    table = feature_table(spark, tables_dir)
     parts = {name: f"{store}/{name}" for name in ("split", "cv", "metrics")}
     done = all(table_complete(spark, p) for p in parts.values())
     model = training.load_model(f"{store}/model") if done else None
@@ -116,10 +98,9 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded = training.load_model(path)
     if training.load_model(path + "-missing") is not None:
         raise RuntimeError("loading a missing model folder must give nothing")
-    test = test_part(spark, tables_dir)
-    first = training.predict_probability(model, test).select(ID, LABEL, F.col("probability").alias("probability_saved"))
-    second = training.predict_probability(loaded, test).select(ID, F.col("probability").alias("probability_loaded"))
-    return first.select(ID, "probability_saved").join(second.dropDuplicates([ID]), ID)
+    rows = training.with_probability(model, test_part(spark, tables_dir), "probability_saved")
+    return training.with_probability(loaded, rows, "probability_loaded").select(
+        ID, "probability_saved", "probability_loaded")
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Part of every stored result's key. Raise it when a rule changes what a stored table holds.
+RULES_VERSION = "2"
 
 # Settings that every vigil job relies on: UTC timestamps, adaptive execution with
 # skew splitting (one stay may hold a large share of all lines) and no web UI.
@@ -81,15 +86,32 @@ def table_complete(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of paths, sizes and modification times, to key stored results."""
-    import hashlib
+    """A short digest of every file below ``paths`` (path, size, time), to key stored results."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    digest = hashlib.sha256(RULES_VERSION.encode())
     for p in paths:
         hpath = jvm.org.apache.hadoop.fs.Path(p)
         fs = hpath.getFileSystem(conf)
-        summary = fs.getContentSummary(hpath)
-        status = fs.getFileStatus(hpath)
-        parts.append(f"{p}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+        listed = []
+        if fs.getFileStatus(hpath).isFile():
+            listed.append(fs.getFileStatus(hpath))
+        else:
+            files = fs.listFiles(hpath, True)
+            while files.hasNext():
+                listed.append(files.next())
+        for line in sorted(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}" for f in listed):
+            digest.update(f"{line}\n".encode())
+    return digest.hexdigest()[:16]
+
+
+def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame],
+                 write: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
+    """The table at ``path``; built and written first unless a complete copy exists."""
+    if not table_complete(spark, path):
+        df = build()
+        if write is None:
+            df.write.mode("overwrite").parquet(path)
+        else:
+            write(df, path)
+    return spark.read.parquet(path)
