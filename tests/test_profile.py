@@ -88,3 +88,14 @@ def test_approximate_summaries_within_bounds(spark, small_dir):
         target = math.ceil(r.p * n)
         ranks = [i + 1 for i, v in enumerate(vs) if v == r.value]
         assert any(abs(k - target) <= 0.01 * n + 1 for k in ranks), (r, target)
+
+
+def test_correlation_of_large_values_with_small_changes(spark):
+    """Made-up series: one moves by a tiny share of its size, one holds equal values."""
+    rows = [(1, i, "big", 2e9 + 0.1 * i) for i in range(20)] + [(1, i, "rise", float(i)) for i in range(20)]
+    rows += [(1, i, "flat", 97.3) for i in range(20) for _ in range(3)]
+    long = spark.createDataFrame(rows, "recordid bigint, time_min bigint, parameter string, value double")
+    cells = profile.record_time_pivot(long.repartition(7))
+    corr = {(r.param1, r.param2): r["corr"] for r in profile.record_correlation(cells).collect()}
+    assert corr[("big", "rise")] > 0.999 and corr[("big", "big")] == 1
+    assert corr[("flat", "rise")] is None and corr[("flat", "flat")] is None

@@ -68,3 +68,10 @@ def test_constant_signal_has_no_zscores(spark):
 def test_time_with_too_many_digits_is_unreadable(spark):
     times = spark.createDataFrame([("999999999999999999:00",), ("9223372036854775807:07",), ("01:30",)], "t string")
     assert [r[0] for r in times.select(elapsed_minutes(F.col("t"))).collect()] == [None, None, 90]
+
+
+def test_infinite_value_leaves_signal_without_symbols(spark):
+    rows = hand_long(spark).union(spark.createDataFrame([("set-a", 7, 99, 3, "RespRate", math.inf)], hand_long(spark).schema))
+    symbols = sax.sax_symbols(rows).collect()
+    assert all(r.paa is None and r.symbol is None for r in symbols if r.parameter == "RespRate")
+    assert any(r.symbol is not None for r in symbols if r.parameter == "HR")

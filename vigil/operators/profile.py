@@ -125,6 +125,16 @@ def summary_lines(description: DataFrame) -> DataFrame:
 
 # ---- correlations ----------------------------------------------------------------
 
+# Means of a few values differ by this share at most when only their rounding differs.
+ROUNDING = 1e-13
+
+
+def varies(value: str) -> Column:
+    """Whether a series of cell means changes by more than the rounding of those means."""
+    lo, hi = F.min(value), F.max(value)
+    return (hi - lo) > F.lit(ROUNDING) * F.greatest(F.abs(lo), F.abs(hi))
+
+
 def _pearson(sxy: Column, sxx: Column, syy: Column, n: Column, x_varies: Column, y_varies: Column) -> Column:
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
     clipped = F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
@@ -143,8 +153,8 @@ def _co_moments(cells: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame
             .groupBy(*keys, "param1", "param2")
             .agg(F.count("*").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
                  F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-                 (F.min("x") < F.max("x")).alias("x_varies"),
-                 (F.min("y") < F.max("y")).alias("y_varies")))
+                 varies("x").alias("x_varies"),
+                 varies("y").alias("y_varies")))
 
 
 def _correlations(cells: DataFrame, keys: Sequence[str], bucket: str, upper_pairs: DataFrame) -> DataFrame:
@@ -156,7 +166,7 @@ def _correlations(cells: DataFrame, keys: Sequence[str], bucket: str, upper_pair
                      F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
     lower = upper.select(*keys, F.col("param2").alias("param1"), F.col("param1").alias("param2"), "corr", "n")
     diag = (cells.groupBy(*keys, "parameter")
-            .agg(F.count("*").alias("n"), (F.min("value") < F.max("value")).alias("v"))
+            .agg(F.count("*").alias("n"), varies("value").alias("v"))
             .select(*keys, F.col("parameter").alias("param1"), F.col("parameter").alias("param2"),
                     F.when((F.col("n") >= 2) & F.col("v"), F.lit(1.0)).alias("corr"), "n"))
     return upper.unionByName(lower).unionByName(diag)
@@ -315,7 +325,8 @@ joined AS (SELECT {''.join(f'a.{c}, ' for c in keys)}a.parameter AS param1, b.pa
            FROM cells a JOIN cells b ON {on_keys} AND a.{bucket} = b.{bucket}),
 mom AS (SELECT {k + ', ' if k else ''}param1, param2, count(*) AS n, regr_sxy(y, x) AS sxy,
                regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy,
-               max(x) > min(x) AS xv, max(y) > min(y) AS yv
+               max(x) - min(x) > {ROUNDING} * greatest(abs(min(x)), abs(max(x))) AS xv,
+               max(y) - min(y) > {ROUNDING} * greatest(abs(min(y)), abs(max(y))) AS yv
         FROM joined GROUP BY ALL)
 SELECT {sel_keys}p.param1, p.param2,
        CASE WHEN m.n >= 2 AND m.xv AND m.yv THEN
