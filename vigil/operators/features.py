@@ -58,10 +58,12 @@ def feature_columns(table: DataFrame) -> list[str]:
 
 
 def write_with_csv(table: DataFrame, parquet_path: str, mode: str = "overwrite") -> None:
-    """Write the table as Parquet and, from that, as CSV with a header in ``<parquet_path>_csv``."""
+    """Write the table as CSV with a header in ``<parquet_path>_csv``, then as Parquet.
+
+    Parquet goes last: once it is complete, a rerun after a stop can rely on both.
+    """
+    table.write.mode(mode).option("header", True).csv(f"{parquet_path}_csv")
     table.write.mode(mode).parquet(parquet_path)
-    (table.sparkSession.read.parquet(parquet_path)
-     .write.mode(mode).option("header", True).csv(f"{parquet_path}_csv"))
 
 
 def _profile_struct(c: str) -> Column:

@@ -18,7 +18,8 @@ def outcome_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def icu_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.icu_indicators(static_table(spark, tables_dir))
+    return stored_table(spark, f"{store(spark, tables_dir)}/icu_indicators",
+                        lambda: features.icu_indicators(static_table(spark, tables_dir)))
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:

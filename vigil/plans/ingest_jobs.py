@@ -63,4 +63,5 @@ def file_redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def static_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One repaired row of static descriptors per record."""
-    return static.static_table(clean_long(spark, tables_dir))
+    return stored_table(spark, f"{store(spark, tables_dir)}/static",
+                        lambda: static.static_table(clean_long(spark, tables_dir)))
