@@ -51,6 +51,24 @@ def test_infinite_value_leaves_covariance_valid():
     assert gp_numeric.nlml(np.arange(3.0), np.zeros(3, int), np.array([1.0, math.inf, 2.0]), 1, 1, W, kappa, 0.1) == math.inf
 
 
+@pytest.mark.parametrize(("cells", "hours", "ell"), [(600, 48, 6.0), (2200, 60, 9.0), (2200, 400, 0.7)])
+def test_prediction_uses_every_cell(cells, hours, ell):
+    rng = np.random.default_rng(3)
+    t, task = rng.integers(0, 60 * hours, cells) / 60, rng.integers(0, 2, cells)
+    y, count = 80 + rng.normal(size=cells), rng.integers(1, 4, cells).astype(float)
+    W, kappa, noise = np.array([[1.0, 0.2], [-0.5, 0.8]]), np.array([0.3, 0.1]), 0.05
+    grid, wanted = np.tile(np.arange(0.0, hours, 2.0), 2), np.repeat([0, 1], len(np.arange(0.0, hours, 2.0)))
+    B = W @ W.T + np.diag(kappa)
+
+    def cov(t1, k1, t2, k2):
+        return 2.0 * np.exp(-0.5 * ((t1[:, None] - t2) / ell) ** 2) * B[np.ix_(k1, k2)]
+    across = cov(grid, wanted, t, task)
+    solved = np.linalg.solve(cov(t, task, t, task) + np.diag(noise / count), np.column_stack([y, across.T]))
+    mean, var = gp_numeric.predict(t, task, y, count, grid, wanted, 2.0, ell, W, kappa, noise)
+    np.testing.assert_allclose(mean, across @ solved[:, 0], rtol=1e-6, atol=1e-6)
+    np.testing.assert_allclose(var, 2.0 * B[wanted, wanted] - (across * solved[:, 1:].T).sum(axis=1), rtol=1e-5, atol=1e-8)
+
+
 def made_up_long(spark):
     """Made-up records: a long smooth signal, one with too few points, one with an infinite value."""
     rng = np.random.default_rng(5)
