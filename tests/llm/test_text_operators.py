@@ -69,6 +69,18 @@ def test_repeated_spans_match_brute_force(documents, nothing):
     assert repeated_spans.remove_repeated_spans(nothing).count() == 0
 
 
+def test_spans_beyond_the_end_of_a_cut_copy_stay(spark):
+    rng = random.Random(4)
+    rows, expected = [], {}
+    for group in range(0, 6000, 3):
+        words, cut = [f"{group}w{i}" for i in range(130)], rng.randint(1, 40)
+        first, gone = (words[cut:], [cut, 130]) if group % 2 else (words[:-cut], [0, 130 - cut])
+        rows += [(group, " ".join(first)), (group + 1, " ".join(words)), (group + 2, " ".join(words))]
+        expected |= {group: [], group + 1: [gone], group + 2: [[0, 130]]}
+    found = repeated_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id: r.removed for r in found.collect()} == expected
+
+
 def test_similarity_join_matches_brute_force(documents, nothing):
     rows = texts()
     grams = []

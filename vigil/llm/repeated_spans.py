@@ -21,6 +21,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 PLACE_BITS = np.uint64(30)
+# Marks a path that reaches the first or last word of a text.
+END = np.uint64(0xC4CEB9FE1A85EC53)
 
 
 class Spans:
@@ -50,11 +52,17 @@ class Spans:
 
     def paths(self) -> tuple[np.ndarray, np.ndarray]:
         """For each edge, the hash of the words from the edge before through it, and of those from
-        it through the next one; at the ends of the text, of all words there."""
+        it through the next one; at the ends of the text, of all words there and a mark of the end.
+
+        Without the mark, a text that starts or ends where a neighbouring edge does would seem to
+        hold that edge, and with it the path beyond."""
         starts = np.concatenate([[0], self.places])
         ends = np.concatenate([self.places + self.edge, [self.n]])
         joined = self.hashes(starts, ends - starts)
-        return joined[:-1], joined[1:]
+        before, after = joined[:-1].copy(), joined[1:].copy()
+        before[0] ^= END
+        after[-1] ^= END
+        return before, after
 
 
 def powers(base: np.uint64, count: int) -> np.ndarray:
