@@ -1,4 +1,4 @@
-"""Removing lines that an earlier line repeats, exactly or but for one word."""
+"""Removing lines that an earlier line repeats, exactly or, if they are long enough, but for one word."""
 
 from __future__ import annotations
 
@@ -75,8 +75,9 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     """(doc, removed): for each document, the numbers of its lines that repeat an earlier one.
 
     Lines are ordered by document id and line number, from 0. A line goes if an equal one comes
-    earlier, or one that differs by a replaced, added or missing word. The earliest stays. Blank
-    lines are not counted or removed. Documents without an id are left alone, and rows that share an
+    earlier, or one that differs by a replaced, added or missing word. The earliest stays. Lines of
+    fewer than ``MIN_WORDS`` words only go if an equal one comes earlier. Blank lines are not counted
+    or removed. Documents without an id are left alone, and rows that share an
     id and a text are one document.
     """
     spark = documents.sparkSession
