@@ -213,6 +213,16 @@ def test_page_text():
     assert [html_text.main_text(x) for x in (None, "", "<p></p>", "<nav>x</nav>")] == [""] * 4
 
 
+def test_page_text_keeps_all_parts_of_an_article():
+    long = "".join(f"<p>{' '.join(prose(i, 40))}</p>" for i in range(6))
+    body = re.sub("</p>", "\n", long.replace("<p>", "")).strip()
+    menu = "<div><p><a href=a>Home</a></p><p><a href=b>About</a></p></div>"
+    post = f"<div><h1><a href=c>Title</a></h1><div>{long}</div><div><p>A short section.</p></div></div>"
+    assert html_text.main_text(f"<body>{menu}{post}</body>") == f"Title\n{body}\nA short section."
+    articles = f"<body><article>{long}</article><article>{long}</article></body>"
+    assert html_text.main_text(articles) == f"{body}\n{body}"
+
+
 def test_url_rules(spark):
     urls = {"http://WWW.Example.com/en/1?x": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
             "https://a.example.com/en/": ("a.example.com", "/en/", "example.com/en/", "block"),

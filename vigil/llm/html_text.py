@@ -38,6 +38,7 @@ ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr
 CONTAINERS = frozenset(
     "article aside blockquote body div dl footer form header html main nav ol section table td th ul".split())
 SMOOTHING = 1.0
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The region is the smallest element with this share of the dense text.
 REGION_SHARE = 0.8
 
@@ -51,10 +52,11 @@ class Element:
 
 @dataclass
 class Line:
-    """A block's text, the tags met in it, and the open elements around it."""
+    """A block's text, the tags met in it, the open elements around it, and if it is only links."""
     text: str
     tags: int
     around: tuple[int, ...]
+    links: bool
 
 
 @dataclass
@@ -68,14 +70,15 @@ class PageLines(HTMLParser):
         self.open: list[Element] = []
         self.pieces: list[str] = []
         self.tags = 0
+        self.links = True
         self.made = 0
 
     def end_line(self):
         text = " ".join("".join(self.pieces).split())
         if text:
             around = tuple(e.number for e in self.open if e.tag in CONTAINERS)
-            self.lines.append(Line(text, self.tags, around))
-        self.pieces, self.tags = [], 0
+            self.lines.append(Line(text, self.tags, around, self.links))
+        self.pieces, self.tags, self.links = [], 0, True
 
     def handle_starttag(self, tag, attrs):
         if tag in INLINE_TAGS:
@@ -118,6 +121,9 @@ class PageLines(HTMLParser):
     def handle_data(self, data):
         if not (self.open and self.open[-1].dropped):
             self.pieces.append(data)
+            if self.links and data.strip():
+                tags = {e.tag for e in self.open}
+                self.links = "a" in tags and HEADINGS.isdisjoint(tags)
 
 
 def is_dropped(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -145,12 +151,14 @@ def smoothed(values: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
     return np.convolve(values, weights)[middle] / np.convolve(np.ones(len(values)), weights)[middle]
 
 
-def content_region(lines: list[Line], articles: set[int]) -> int | None:
-    """The element that holds the page's dense text.
+def content_lines(lines: list[Line], articles: set[int]) -> list[Line]:
+    """The lines of the page's article.
 
     The characters per tag of the lines are smoothed. Lines at or above one standard
-    deviation are dense. If an article element holds any of them, the one with most does;
-    else it is the smallest element with ``REGION_SHARE`` of their characters.
+    deviation are dense. If article elements hold any of them, the text is all that is in these.
+    Else the region is the smallest element with ``REGION_SHARE`` of their characters. Titles,
+    introductions and short sections can stand outside it, so only lines of nothing but links,
+    which are menus there, are left out.
     """
     sizes = np.array([len(line.text) for line in lines], float)
     ratio = smoothed(sizes / np.array([max(1, line.tags) for line in lines]))
@@ -160,11 +168,14 @@ def content_region(lines: list[Line], articles: set[int]) -> int | None:
         if counts:
             for element in line.around:
                 held[element] = held.get(element, 0.0) + size
-    inside = [e for e in held if e in articles]
+    inside = articles & held.keys()
     if inside:
-        return max(inside, key=lambda e: (held[e], -e))
+        return [line for line in lines if not inside.isdisjoint(line.around)]
     enough = [e for e in held if held[e] >= REGION_SHARE * sizes[dense].sum()]
-    return max(enough, default=None)
+    if not enough:
+        return lines
+    region = max(enough)
+    return [line for line in lines if region in line.around or not line.links]
 
 
 def main_text(html: str | None) -> str:
@@ -173,10 +184,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    if not page.lines:
-        return ""
-    region = content_region(page.lines, page.articles)
-    return "\n".join(line.text for line in page.lines if region is None or region in line.around)
+    return "\n".join(line.text for line in content_lines(page.lines, page.articles)) if page.lines else ""
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
