@@ -156,6 +156,14 @@ def test_repeated_lines(spark, nothing):
     assert repeated_lines.repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_repeat_but_for_one_word(spark):
+    lines = ["Share on Twitter", "Share on Facebook", "Share this on Facebook", "Read more", "Read this", "Read more here",
+             "Read", "All rights are reserved", "All rights reserved", "rights reserved", "Some rights were reserved",
+             "on Share Twitter"]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")
+    assert [r.removed for r in repeated_lines.repeated_lines(docs).collect()] == [[1, 2, 5, 8, 9]]
+
+
 def test_shards_are_gapless_and_grow_into_the_new_one(spark, nothing):
     rows = spark.range(5000).withColumn("shard", F.lit("clash")).union(spark.createDataFrame([(None, "x"), (7, "x")], "id bigint, shard string"))
     found = sharding.assign_shards(rows, "id", ranges=16).collect()

@@ -1,4 +1,4 @@
-"""Removing lines that an earlier line repeats, exactly or, if they are long enough, but for one word."""
+"""Removing lines that an earlier line repeats, exactly or but for one word."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from vigil.llm.common import split_words, staged
 from vigil.sources.tables import read_table
 
-# Lines with fewer words are only compared for equality: one word is too much of them.
-MIN_WORDS = 10
+# One word is at most a third of a line of this length. In a shorter line, no word may be replaced or missing.
+MIN_WORDS = 3
 
 
 def half_keys(words: Column) -> Column:
@@ -23,8 +23,9 @@ def half_keys(words: Column) -> Column:
     def halves(h: Column) -> Column:
         return F.array(F.xxhash64(F.slice(words, F.lit(1), h), h, F.lit(0)),
                        F.xxhash64(F.slice(words, n - h + 1, h), h, F.lit(1)))
-    both = F.concat(halves(F.floor(n / 2).cast("int")), halves(F.floor((n - 1) / 2).cast("int")))
-    return F.when(n >= MIN_WORDS, F.array_distinct(both)).otherwise(F.array().cast("array<bigint>"))
+    both = F.concat(halves(F.floor(n / 2).cast("int")), halves(F.greatest(F.floor((n - 1) / 2), F.lit(1)).cast("int")))
+    # A line can be one word short of the shortest that may miss a word.
+    return F.when(n >= MIN_WORDS - 1, F.array_distinct(both)).otherwise(F.array().cast("array<bigint>"))
 
 
 def running_xor(values: Column) -> Column:
@@ -36,6 +37,7 @@ def running_xor(values: Column) -> Column:
 def deletion_neighbourhood(lines: DataFrame) -> DataFrame:
     """Hashed variants of lines (line, first, words): the line itself and the line without each word.
 
+    Lines of fewer than ``MIN_WORDS`` words have only themselves.
     ``at`` is the place of the missing word, or -1 for the line itself. A variant's hash combines
     the hashes of its words and of their places, so all variants of a line take one pass over it.
     """
@@ -48,7 +50,8 @@ def deletion_neighbourhood(lines: DataFrame) -> DataFrame:
     without = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.struct(
         i.alias("at"), F.xxhash64(F.get("before", i).bitwiseXOR(F.element_at("after", -1)).bitwiseXOR(F.get("after", i + 1)),
                                   F.col("n") - 1).alias("variant")))
-    return placed.select("line", "first", F.inline(F.concat(F.array(whole), without)))
+    variants = F.when(F.col("n") >= MIN_WORDS, F.concat(F.array(whole), without)).otherwise(F.array(whole))
+    return placed.select("line", "first", F.inline(variants))
 
 
 def earliest_partners(variants: DataFrame) -> DataFrame:
@@ -75,9 +78,9 @@ def repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_column:
     """(doc, removed): for each document, the numbers of its lines that repeat an earlier one.
 
     Lines are ordered by document id and line number, from 0. A line goes if an equal one comes
-    earlier, or one that differs by a replaced, added or missing word. The earliest stays. Lines of
-    fewer than ``MIN_WORDS`` words only go if an equal one comes earlier. Blank lines are not counted
-    or removed. Documents without an id are left alone, and rows that share an
+    earlier, or one that differs by a replaced, added or missing word. The earliest stays. The word
+    has to be less than half of the longer line: "Read more" does not repeat "Read this". Blank
+    lines are not counted or removed. Documents without an id are left alone, and rows that share an
     id and a text are one document.
     """
     spark = documents.sparkSession
