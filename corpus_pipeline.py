@@ -23,13 +23,16 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep one document of each class of similar ones: the one with the smallest id.
 
     Of several rows with that id, the one with the smallest digest of the text stays. Documents
-    without an id or a text stay if no other document is similar.
+    without an id or a text stay if no other document is similar. Classes are made of texts alone,
+    so that different texts stay even if they share an id.
     """
-    classes = near_duplicates.similar_documents(docs)
-    chosen = (classes.filter("text_key is not null").groupBy("class_id")
+    texts = docs.select(F.xxhash64("text").alias("text_id"), "text")
+    classes = (near_duplicates.similar_documents(texts, "text_id").filter("text_key is not null")
+               .select("class_id", "text_key").distinct())
+    keyed = docs.withColumn("_text_key", text_key("text"))
+    chosen = (keyed.select("doc_id", F.col("_text_key").alias("text_key")).join(classes, "text_key").groupBy("class_id")
               .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("_best"))
               .select(F.col("_best.doc_id").alias("_id"), F.col("_best.text_key").alias("_key")))
-    keyed = docs.withColumn("_text_key", text_key("text"))
     kept = keyed.filter("_text_key is not null").join(
         chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "leftsemi")
     return (kept.dropDuplicates(["doc_id", "_text_key"]).union(keyed.filter("_text_key is null")).drop("_text_key"))

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vigil.llm import (boosted_trees, decontamination, html_text, mixing, near_duplicates, quality, repeated_lines,
                        repeated_spans, sharding, url_filters, warc)
 
@@ -98,6 +99,16 @@ def test_similarity_join_matches_brute_force(documents, nothing):
     assert near_duplicates.similar_documents(nothing).count() == 0
 
 
+def test_all_texts_of_an_id_are_compared(spark):
+    texts = [" ".join(prose(200 + i, 80)) for i in range(8)]
+    rows = [(1, t) for t in texts] + [(10 + i, t + " end") for i, t in enumerate(texts)] + [(30, " ".join(prose(300, 80)))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = near_duplicates.similar_documents(docs)
+    expected = [(i, 1, 1) for i in [1] * 8 + list(range(10, 18))] + [(30, 30, 0)]
+    assert ordered(found.select("doc_id", "class_id", "n_links").collect()) == expected
+    assert ordered(corpus_pipeline.one_of_each_class(spark, docs, "").collect()) == ordered([*rows[:8], rows[-1]])
+
+
 def test_pruning_keeps_similar_pairs():
     needed = near_duplicates.fewest_matches(0.8)
     assert needed == sorted(needed) and needed[-1] < 0.8 * near_duplicates.HASHES

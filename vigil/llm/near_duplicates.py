@@ -237,17 +237,17 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     is at least ``similarity``. ``n_links`` counts a document's links, and ``class_id`` is the
     smallest id that links lead to. Equal texts are compared as one. Texts without words have no
     links but those to equal texts, and null texts none at all. Rows that share an id count as one
-    document with several texts. A document without an id is named by a hash of its text. Rows stay one to one,
-    and other columns of the input are not read.
+    document with several texts: they are in one class, and each row has the links of its own text.
+    A document without an id is named by a hash of its text. Rows stay one to one, and other columns
+    of the input are not read.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).cast("bigint").alias("doc"), F.col(text_column).cast("binary").alias("text"))
     keyed = texts.withColumn("key", text_key("text"))
-    node = F.coalesce(F.min("doc"), F.xxhash64("key")).alias("node")
-    nodes = staged(spark, keyed.filter("key is not null").groupBy("key").agg(node, F.count("*").alias("copies"))
-                   .select("key", "node", "copies"), "near-texts")
-    # The document whose id names a text stands for all of its copies.
-    named = keyed.withColumn("node", F.coalesce("doc", F.xxhash64("key"))).select("node", "key", "text")
+    # Texts are compared under a hash of their own, as an id can have several. Ids only name the classes.
+    named = keyed.filter("key is not null").withColumn("node", F.xxhash64("key"))
+    nodes = staged(spark, named.groupBy("key", "node").agg(F.coalesce(F.min("doc"), F.first("node")).alias("name"),
+                                                           F.count("*").alias("copies")), "near-texts")
 
     sketch_type = StructType([StructField("node", LongType()), StructField("sketch", BinaryType()),
                               StructField("bands", ArrayType(LongType()))])
@@ -259,9 +259,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
             yield name, values.tobytes(), band_keys(values)
 
     sketches = staged(spark, map_rows(named.select("node", "text"), sketch, sketch_type), "near-sketches")
-    owners = nodes.select("node").distinct()
-    bands = (sketches.select("node", F.posexplode("bands").alias("band", "value"))
-             .join(owners, "node", "leftsemi").distinct())
+    bands = sketches.select("node", F.posexplode("bands").alias("band", "value")).distinct()
     groups = bands.groupBy("band", "value").agg(F.count("*").alias("size")).filter("size > 1")
     # Blocks of a group are compared with themselves and with each other, one tile for each pair.
     blocks = F.ceil(F.col("size") / F.lit(TILE)).cast("int")
@@ -274,15 +272,20 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     members = tiles.join(one_sketch, "node").repartition("tile").sortWithinPartitions("tile")
     pairs = staged(spark, prune_tiles(members, similarity), "near-pairs")
 
-    chosen = nodes.groupBy("node").agg(F.min("key").alias("key"), F.sum("copies").alias("copies"))
-    compared = (pairs.join(chosen, "node").join(named.dropDuplicates(["node", "key"]), ["node", "key"])
+    compared = (pairs.join(nodes.select("node", "copies"), "node").join(named.select("node", "text").dropDuplicates(["node"]), "node")
                 .select("tile", "node", "copies", "partners", "text").repartition("tile").sortWithinPartitions("tile"))
     links = staged(spark, verify_tiles(compared, similarity, ngram), "near-links")
-    classes = connected_components(links.filter("node != root").select("node", "root"))
+    several = (named.filter("doc is not null").groupBy("doc").agg(F.min("node").alias("root"), F.max("node").alias("_last"))
+               .filter("root < _last").select("doc", "root"))
+    same_id = named.join(several, "doc").filter("node != root").select("node", "root")
+    components = connected_components(links.filter("node != root").select("node", "root").union(same_id))
+    class_names = (components.join(nodes.select("node", "name"), "node")
+                   .groupBy("component").agg(F.min("name").alias("class_id")))
+    classes = components.join(class_names, "component").select("node", "class_id")
     counted = links.groupBy("node").agg(F.sum("links").alias("links"))
     answers = (nodes.join(counted, "node", "left").join(classes, "node", "left")
                .select("key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                       F.coalesce("component", "node").alias("class_id")))
+                       F.coalesce("class_id", "name").alias("class_id")))
     return (keyed.select("doc", "key").join(answers, "key", "left")
             .select(F.col("doc").alias(id_column), F.coalesce("class_id", "doc").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links"), F.col("key").alias("text_key")))
