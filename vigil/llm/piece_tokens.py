@@ -18,8 +18,8 @@ from vigil.sources.tables import read_table
 SPACE = "▁"
 NO_PAIR = np.int32(2 ** 31 - 1)
 # Distinct words whose ids a worker keeps for later texts, and characters it encodes at once.
-KEPT_WORDS = 300_000
-SLICE_CHARS = 4_000_000
+KEPT_WORDS = 250_000
+SLICE_CHARS = 1_000_000
 
 
 class PieceCodec:
@@ -266,22 +266,42 @@ def read_model(model_path: str) -> bytes:
         return file.read()
 
 
+def encoded(codec: PieceCodec, texts: pa.Array):
+    """The ids of a batch of texts, in parts of bounded size."""
+    sizes = np.nan_to_num(pa.compute.utf8_length(texts).to_numpy(zero_copy_only=False)).astype(np.int64)
+    for start, end in slices(sizes):
+        yield codec.encode(texts.slice(start, end - start).to_pylist())
+
+
+def id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids), pa.int32()))
+
+
+# Spark repeats a deterministic function in every expression that uses its result. Encoding is costly,
+# so both functions below are declared as not deterministic, though they are.
 def encode_column(text: str | Column, model: bytes) -> Column:
     """The token ids of a text column as an array. Null and empty texts have none."""
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        codec = codec_of(model)
-        sizes = np.nan_to_num(pa.compute.utf8_length(texts).to_numpy(zero_copy_only=False)).astype(np.int64)
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for start, end in slices(sizes):
-            ids = codec.encode(texts.slice(start, end - start).to_pylist())
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids), pa.int32())))
-        return pa.concat_arrays(parts)
-    # Spark repeats deterministic functions in every expression that uses their result.
+        parts = [id_lists(ids) for ids in encoded(codec_of(model), texts)]
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts])
     return encode.asNondeterministic()(text)
 
 
+def round_trip_column(text: str | Column, model: bytes) -> Column:
+    """The token ids of a text column, and the text they decode to, in one pass."""
+    @F.arrow_udf("ids array<int>, text string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        codec = codec_of(model)
+        ids, back = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
+        for part in encoded(codec, texts):
+            ids.append(id_lists(part))
+            back.append(pa.array([codec.decode(i) for i in part], pa.string()))
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(back)], names=["ids", "text"])
+    return round_trip.asNondeterministic()(text)
+
+
 def decode_column(ids: str | Column, model: bytes) -> Column:
     """The text that an array of token ids stands for. Null counts as no ids."""
     @F.arrow_udf(StringType())
@@ -303,9 +323,8 @@ def tokenized(documents: DataFrame, model_path: str, text_column: str = "text",
 def document_tokens(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """The number of tokens of every document, with digests of its ids and of the text they decode to."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    ids = F.col("token_ids")
-    return (tokenized(documents, path)
-            .select("doc_id", F.size(ids).cast("bigint").alias("n_tokens"),
-                    F.sha2(F.array_join(ids, ","), 256).alias("ids_sha256"),
-                    F.sha2(decode_column(ids, read_model(path)), 256).alias("decoded_sha256")))
+    trip = round_trip_column("text", read_model(path)).alias("trip")
+    return (read_table(spark, tables_dir, "documents").select("doc_id", trip)
+            .select("doc_id", F.size("trip.ids").cast("bigint").alias("n_tokens"),
+                    F.sha2(F.array_join("trip.ids", ","), 256).alias("ids_sha256"),
+                    F.sha2(F.col("trip.text"), 256).alias("decoded_sha256")))
