@@ -54,10 +54,11 @@ def rows():
     return rows + rows[:20]
 
 
-@pytest.mark.parametrize("least, top, held, chars", [(5, 2000, 4_000_000, 8_000_000), (30, 7, 50, 300)])
-def test_phrases_match_plain_counting(spark, rows, least, top, held, chars, monkeypatch):
+@pytest.mark.parametrize("least, top, held, size, book", [(5, 2000, 4_000_000, 4_000_000, 400_000), (30, 7, 50, 300, 5)])
+def test_phrases_match_plain_counting(spark, rows, least, top, held, size, book, monkeypatch):
     monkeypatch.setattr(collocations, "HELD_COUNTERS", held)
-    monkeypatch.setattr(collocations, "CHUNK_CHARS", chars)
+    monkeypatch.setattr(collocations, "CHUNK_BYTES", size)
+    monkeypatch.setattr(collocations, "BOOK_WORDS", book)
     found = collocations.collocations(spark.createDataFrame(rows, SCHEMA), least=least, top=top).collect()
     expected = brute_force(rows, least, top)
     assert len(expected) > 10

@@ -16,8 +16,10 @@ from vigil.sources.tables import read_table
 LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
-# Characters of text in a chunk, and counters that a task gathers before it sends them on.
-CHUNK_CHARS = 8_000_000
+# Bytes of text in a chunk, words that share a vocabulary, and counters that a task gathers before it
+# sends them on.
+CHUNK_BYTES = 4_000_000
+BOOK_WORDS = 400_000
 HELD_COUNTERS = 4_000_000
 # Bits of the table that tells which shorter phrases are frequent; its size is fixed.
 FREQUENT_BITS = 26
@@ -25,51 +27,71 @@ FREQUENT_BITS = 26
 # Sentence marks and line ends part the text; a full stop stands for all of them.
 MARKS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
 
-CHUNKS = "chunk bigint, lang string, words array<string>, counts array<bigint>, tokens binary"
+CHUNKS = "book bigint, lang string, words array<string>, counts array<bigint>, tokens binary"
 RUNS = "quotient bigint, remainders binary, counts binary, kind string"
 PHRASES = "ids array<int>, a bigint, slot bigint"
 
 
-def chunk_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The distinct words of some texts, their counts, and the texts as word numbers.
+class Book:
+    """The vocabulary of one language in a task: each word's number and count."""
 
-    Ends of pieces and texts are -1. A-Z are lower-cased; a word is a run of anything but spaces and tabs.
-    """
-    tokens = b".".join(texts).lower().translate(MARKS).replace(b".", b" . ").split()
-    index = dict.fromkeys(tokens)
-    index.pop(b".", None)
-    index = dict(zip(index, range(len(index)), strict=True)) | {b".": -1}
-    numbers = np.fromiter(map(index.__getitem__, tokens), np.int32, len(tokens))
-    return list(index)[:-1], np.bincount(numbers[numbers >= 0], minlength=len(index) - 1), numbers
+    def __init__(self, number: int, lang: str):
+        self.number, self.lang = number, lang
+        self.index: dict[bytes, int] = {b".": -1}
+        self.counts = np.zeros(0, np.int64)
+
+    def tokens(self, texts: list[bytes]) -> np.ndarray:
+        """The texts as word numbers. Ends of pieces and texts are -1.
+
+        A-Z are lower-cased; a word is a run of anything but spaces and tabs.
+        """
+        tokens = b".".join(texts).lower().translate(MARKS).replace(b".", b" . ").split()
+        new = [w for w in dict.fromkeys(tokens) if w not in self.index]
+        self.index.update(zip(new, range(len(self.index) - 1, len(self.index) - 1 + len(new)), strict=True))
+        numbers = np.fromiter(map(self.index.__getitem__, tokens), np.int32, len(tokens))
+        counts = np.bincount(numbers[numbers >= 0], minlength=len(self.index) - 1)
+        counts[:len(self.counts)] += self.counts
+        self.counts = counts
+        return numbers
+
+    def rows(self, tokens: np.ndarray | None = None) -> pa.RecordBatch:
+        """A row with a chunk of the texts, or the one with the words."""
+        words = None if tokens is not None else [w.decode("utf-8", "replace") for w in list(self.index)[1:]]
+        values = [self.number, self.lang, words, None if words is None else self.counts, None if tokens is None else tokens.tobytes()]
+        types = [pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)],
+                                          names=["book", "lang", "words", "counts", "tokens"])
 
 
 def text_chunks(documents: DataFrame) -> DataFrame:
-    """Texts in chunks of one language, each with a vocabulary of its own."""
+    """Texts in chunks of one language, and the vocabularies that tell what their numbers mean."""
     def run(batches):
         number = TaskContext.get().partitionId() << 32
+        books: dict[str, Book] = {}
+        waiting: dict[str, list[bytes]] = {}
+        size = 0
+
+        def chunks():
+            nonlocal number
+            for lang, texts in waiting.items():
+                if lang not in books:
+                    number += 1
+                    books[lang] = Book(number, lang)
+                yield books[lang].rows(books[lang].tokens(texts))
+                if len(books[lang].index) > BOOK_WORDS:
+                    yield books.pop(lang).rows()
+
         for batch in batches:
-            by_lang: dict[str, list[bytes]] = {}
-            size = 0
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
                 if text.is_valid:
-                    by_lang.setdefault(lang, []).append(text.as_buffer().to_pybytes())
-                    size += len(by_lang[lang][-1])
-                if size >= CHUNK_CHARS:
-                    for row in rows(by_lang, number):
-                        yield row
-                        number += 1
-                    by_lang, size = {}, 0
-            for row in rows(by_lang, number):
-                yield row
-                number += 1
-
-    def rows(by_lang, number):
-        for k, (lang, texts) in enumerate(by_lang.items()):
-            words, counts, tokens = chunk_words(texts)
-            values = [number + k, lang, [w.decode("utf-8", "replace") for w in words], counts, tokens.tobytes()]
-            types = [pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)],
-                                             names=["chunk", "lang", "words", "counts", "tokens"])
+                    waiting.setdefault(lang, []).append(text.as_buffer().to_pybytes())
+                    size += len(waiting[lang][-1])
+                if size >= CHUNK_BYTES:
+                    yield from chunks()
+                    waiting, size = {}, 0
+        yield from chunks()
+        for book in books.values():
+            yield book.rows()
     return documents.mapInArrow(run, CHUNKS)
 
 
@@ -84,20 +106,21 @@ def numbered_words(words: DataFrame) -> DataFrame:
 
 def coded_chunks(chunks: DataFrame, words: DataFrame) -> DataFrame:
     """The chunks as numbers of frequent words. Any other word parts the text like a full stop."""
-    own = chunks.select("chunk", "lang", F.posexplode("words").alias("at", "word"))
+    own = chunks.filter("words is not null").select("book", "lang", F.posexplode("words").alias("at", "word"))
     ids = (own.join(words.select("lang", "word", "id"), ["lang", "word"])
-           .groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("at", "id"))).alias("pairs"))
-           .select("chunk", F.col("pairs.at").alias("at"), F.col("pairs.id").alias("ids")))
+           .groupBy("book").agg(F.collect_list(F.struct("at", "id")).alias("pairs"))
+           .select("book", F.col("pairs.at").alias("at"), F.col("pairs.id").alias("ids")))
 
     def run(batches):
         for batch in batches:
             for k in range(batch.num_rows):
                 tokens = np.frombuffer(batch["tokens"][k].as_py(), np.int32)
                 at, found = (batch[c][k].values.to_numpy() for c in ("at", "ids"))
-                table = np.full(max(int(tokens.max()), int(at.max())) + 2, -1, np.int32)
+                # The last entry answers for -1.
+                table = np.full(max(int(tokens.max(initial=0)), int(at.max())) + 2, -1, np.int32)
                 table[at] = found
                 yield pa.RecordBatch.from_arrays([pa.array([table[tokens].tobytes()], pa.binary())], names=["codes"])
-    return chunks.select("chunk", "tokens").join(ids, "chunk").mapInArrow(run, "codes binary")
+    return chunks.filter("tokens is not null").select("book", "tokens").join(ids, "book").mapInArrow(run, "codes binary")
 
 
 def slots(number: list[np.ndarray]) -> np.ndarray:
@@ -208,10 +231,12 @@ def collocations(documents: DataFrame, text_column: str = "text", lang_column: s
     spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
     chunks = staged(spark, text_chunks(texts), "phrase-chunks")
+    books = chunks.filter("words is not null").select("lang", "words", "counts")
     pairs = F.explode(F.arrays_zip("words", "counts")).alias("pair")
-    all_words = chunks.select("lang", pairs).groupBy("lang", F.col("pair.words").alias("word")).agg(F.sum("pair.counts").alias("a"))
+    all_words = books.select("lang", pairs).groupBy("lang", F.col("pair.words").alias("word")).agg(F.sum("pair.counts").alias("a"))
     words = staged(spark, numbered_words(all_words.filter(F.col("a") >= least)), "phrase-words")
-    totals = chunks.select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda s, x: s + x).alias("n")).groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = (books.select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda s, x: s + x).alias("n"))
+              .groupBy("lang").agg(F.sum("n").alias("n")))
     size = words.agg(F.max("id").alias("last"), F.sum("a").alias("tokens")).first()
     width = max(1, int(size["last"] or 0).bit_length())
     quotient = max(6, int(size["tokens"] or 0) // 500_000).bit_length() + 3
