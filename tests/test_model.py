@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from vigil.operators import gp_numeric, mtgp, training
+from vigil.operators import evaluation, gp_numeric, mtgp, training
 from vigil.operators.features import ID, LABEL
 
 
@@ -128,3 +128,61 @@ def test_train_evaluate_invariants_and_save_load(spark):
     second = {r[ID]: r.probability for r in training.predict_probability(loaded, test.drop("part")).collect()}
     assert first.keys() == second.keys()
     assert all(abs(first[k] - second[k]) <= 1e-12 for k in first)
+
+
+def brute_auc(rows):
+    pos, neg = [p for p, y in rows if y == 1], [p for p, y in rows if y == 0]
+    pairs = [(a > b) + 0.5 * (a == b) for a in pos for b in neg]
+    return sum(pairs) / len(pairs) if pairs else None
+
+
+def test_group_auc_matches_all_pairs(spark):
+    rng = np.random.default_rng(2)
+    rows = [(int(g), float(rng.integers(0, 9)) / 8, int(rng.integers(0, 2))) for g in rng.integers(0, 3, 200)]
+    rows += [(7, 0.5, 1), (7, 0.1, 1), (1, None, 1), (1, 0.5, None)]
+    found = {r.g: r for r in evaluation.auc_by_group(spark.createDataFrame(rows, "g int, p double, y int"), "g", "y", "p").collect()}
+    for group in (0, 1, 2):
+        assert math.isclose(found[group].auc, brute_auc([(p, y) for g, p, y in rows if g == group and p is not None]))
+    assert found[7].auc is None and found[7].positives == 2
+
+
+def test_each_fit_learns_from_its_own_rows(spark):
+    table = made_up_features(spark, 300).withColumn("fold", (F.col(ID) % 2).cast("int"))
+    models = training.fit_models(table, ["x2", "x1"], training.other_folds(2), [8, 8], trees=20, learning_rate=0.1)
+    for fold, model in enumerate(models):
+        known = [r.x2 for r in table.filter(F.col("fold") != fold).collect() if r.x2 is not None and not math.isnan(r.x2)]
+        assert math.isclose(model.medians[0], np.median(known))
+        # The outcome depends on x1 alone.
+        assert training.feature_importance(model, ["x1", "x2", "absent"])[0][0] == "x1"
+        assert training.feature_importance(model, ["x1", "x2", "absent"])[2] == ("absent", 0.0, 3)
+        held = training.with_probability(model, table.filter(F.col("fold") == fold).drop(LABEL), "p")
+        labels = {r[ID]: r[LABEL] for r in table.collect()}
+        assert brute_auc([(r.p, labels[r[ID]]) for r in held.collect()]) > 0.85
+    alone = training.with_probability(models[0], table.filter(F.col(ID) == 5), "p").first().p
+    assert alone == {r[ID]: r.p for r in training.with_probability(models[0], table, "p").collect()}[5]
+
+
+def test_settings_search_scores_the_first_trees_as_models_of_their_own(spark):
+    table = made_up_features(spark, 200)
+    found = training.tree_settings_search(table, ["x1", "x2"], (4, 8), (5, 10), 0.1, folds=3).collect()
+    assert [(r.num_leaves, r.trees) for r in found] == [(4, 5), (4, 10), (8, 5), (8, 10)]
+    assert sum(r.best for r in found) == 1 and next(r for r in found if r.best).auc_mean == max(r.auc_mean for r in found)
+    cv = training.cross_validate(table, ["x1", "x2"], 3, leaves=8, trees=5, learning_rate=0.1).collect()
+    assert math.isclose(found[2].auc_mean, np.mean([r.auc for r in cv]))
+
+
+def test_new_patients_need_no_outcome_and_no_company(spark):
+    model = training.fit_models(made_up_features(spark), ["x1", "x2"], F.array(F.lit(0)), [8], trees=60)[0]
+    patients = spark.createDataFrame([(1, -1.0), (2, 0.5), (3, 2.0)], f"{ID} bigint, x1 double")
+    fits = spark.createDataFrame([(1, 0.1), (3, None)], f"{ID} bigint, x2 double")
+    scored = {r[ID]: r for r in training.score_patients(model, patients, fits).collect()}
+    assert scored[2].probability is None and scored[2].predicted is None
+    assert 0 < scored[1].probability < scored[3].probability < 1
+    assert training.score_patients(model, patients.filter(f"{ID} = 3"), fits).first() == scored[3]
+
+
+def test_hidden_points_are_restored_better_than_by_their_mean(spark):
+    long = made_up_long(spark).withColumn("line_no", F.col("line_no") + 1)
+    found = mtgp.gap_fill_accuracy(long, starts=1).collect()
+    assert [(r.recordid, r.task, r.hidden) for r in found] == [(1, 0, 48)]
+    assert found[0].rmse < 0.5 * found[0].baseline_rmse and found[0].coverage > 0.8

@@ -78,19 +78,22 @@ def stratified_folds(train: DataFrame, k: int = 5, seed: int = DEFAULT_SEED, lab
     return ranked.withColumn("fold", ((F.col("_rank") - 1) % k).cast("int")).drop("_rank")
 
 
-def impute_medians(train: DataFrame, features: Sequence[str]) -> DataFrame:
+def impute_medians(train: DataFrame, features: Sequence[str], by: str | None = None) -> DataFrame:
     """Median and NULL count of each feature over the given rows; all-NULL features omitted.
 
-    Exact medians by linear interpolation, so the mean of the two middle values.
+    Exact medians by linear interpolation, so the mean of the two middle values. With ``by``, an
+    integer column, every group of rows has medians of its own.
     """
-    long = train.select(*[F.col(c).cast("double").alias(c) for c in features]).unpivot(
-        [], list(features), "feature", "value")
-    counts = long.groupBy("feature", "value").agg(F.count("*").alias("rows"))
-    nulls = counts.filter("value is null").select("feature", F.col("rows").alias("nulls"))
-    medians = (running_counts(counts.filter("value is not null"), "feature", "value", ["rows"])
-               .groupBy("feature").agg(quantile("value", "rows", 0.5).alias("median")))
-    return (medians.join(nulls, "feature", "left")
-            .select("feature", "median", F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls")))
+    group = [by] if by else []
+    long = train.select(*group, *[F.col(c).cast("double").alias(c) for c in features]).unpivot(
+        group, list(features), "feature", "value")
+    keys = F.struct(*group, "feature").alias("key")
+    counts = long.groupBy(keys, "value").agg(F.count("*").alias("rows"))
+    nulls = counts.filter("value is null").select("key", F.col("rows").alias("nulls"))
+    medians = (running_counts(counts.filter("value is not null"), "key", "value", ["rows"])
+               .groupBy("key").agg(quantile("value", "rows", 0.5).alias("median")))
+    return (medians.join(nulls, "key", "left")
+            .select(*[f"key.{c}" for c in group], "key.feature", "median", F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls")))
 
 
 def balanced_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
@@ -117,6 +120,20 @@ def roc_auc(scored: DataFrame, label: str, score: str) -> float | None:
     return float(evaluator.evaluate(data))
 
 
+def auc_by_group(scored: DataFrame, group: str, label: str, score: str) -> DataFrame:
+    """Each group's exact area under the ROC curve, ties counting half, and its class sizes.
+
+    The area is the share of pairs of a positive and a negative in which the positive scores higher.
+    It comes from running counts of distinct scores. It is NULL where a class is absent.
+    """
+    known = scored.filter(F.col(label).isNotNull() & F.col(score).isNotNull())
+    counts = known.groupBy(group, score).agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+    pairs = F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2))
+    return (running_counts(counts, group, score, ["pos", "neg"]).groupBy(group)
+            .agg(pairs.alias("_pairs"), F.max("pos_total").alias("positives"), F.max("neg_total").alias("negatives"))
+            .select(group, F.try_divide("_pairs", F.col("positives") * F.col("negatives")).alias("auc"), "positives", "negatives"))
+
+
 def confusion_metrics(scored: DataFrame, label: str, probability: str,
                       threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """tn, fp, fn, tp, accuracy and per-class error shares at ``probability >= threshold``."""

@@ -340,6 +340,65 @@ def mtgp_fill_gaps(long: DataFrame, hyperparams: DataFrame, tasks: Sequence[str]
             .applyInPandas(_fill_group(list(tasks), step_h, noise), FILL_SCHEMA))
 
 
+ACCURACY_SCHEMA = "recordid bigint, task int, hidden bigint, rmse double, baseline_rmse double, coverage double"
+
+
+def _hidden_point_errors(num_tasks: int):
+    def compare(key: tuple, rows: pd.DataFrame, fit: pd.DataFrame) -> pd.DataFrame:
+        cells, hidden = rows[rows["points"] > 0], rows[rows["points"] == 0]
+        known = cells["task"].to_numpy(int)
+        hidden = hidden[hidden["task"].isin(known)]
+        count, mean = cells["points"].to_numpy(float), cells["mean"].to_numpy(float)
+        task, y = hidden["task"].to_numpy(int), hidden["mean"].to_numpy(float)
+        error = spread = None
+        if len(y) and len(fit) and fit["status"].iloc[0] == "ok":
+            h = fit.iloc[0]
+            W = np.array([[h[f"W_{i}_{j}"] for j in range(num_tasks)] for i in range(num_tasks)])
+            kappa = np.array([h[f"kappa_{i}"] for i in range(num_tasks)])
+            try:
+                guess, variance = gp_numeric.predict(cells["time_h"].to_numpy(float), known, mean, count, hidden["time_h"].to_numpy(float),
+                                                     task, h["sigma2"], h["ell"], W, kappa, h["noise"])
+                error, spread = y - guess, np.sqrt(np.maximum(variance, 0) + h["noise"])
+            except np.linalg.LinAlgError:
+                pass
+        out = []
+        for k in np.unique(task):
+            own = task == k
+            base = math.sqrt(np.mean((y[own] - np.average(mean[known == k], weights=count[known == k])) ** 2))
+            out.append((int(key[0]), int(k), int(own.sum()), None if error is None else math.sqrt(np.mean(error[own] ** 2)),
+                        base if base >= 1e-9 else 0.0,
+                        None if error is None else float(np.mean(np.abs(error[own]) <= 1.96 * spread[own]))))
+        return pd.DataFrame(out, columns=[c.split()[0] for c in ACCURACY_SCHEMA.split(", ")])
+
+    return compare
+
+
+def gap_fill_accuracy(long: DataFrame, tasks: Sequence[str] = DEFAULT_TASKS, hide_every: int = 10,
+                      min_points: int = MIN_POINTS, **fit_settings) -> DataFrame:
+    """How well the model restores measurements: hide some, fit the rest, predict the hidden ones.
+
+    Lines whose number ``hide_every`` divides are hidden. One row per record and task with hidden and known
+    measurements: ``rmse`` of the prediction, that of the known measurements' mean, and the share of hidden
+    values within the central 95% of their prediction. Records with an infinite value or under
+    ``min_points`` known measurements are left out. Where no model fits, ``rmse`` and ``coverage`` are NULL.
+    """
+    is_hidden = F.col("line_no") % hide_every == 0
+    records = (design_rows(long, tasks).groupBy("recordid")
+               .agg(F.count_if(~is_hidden).alias("_known"), F.max(F.abs("y")).alias("_largest"))
+               .filter((F.col("_known") >= min_points) & (F.col("_largest") < float("inf"))).select("recordid"))
+    usable = long.join(records, "recordid", "left_semi")
+    known = usable.filter(~is_hidden)
+    columns = ["recordid", "task", "time_h", "points", "mean"]
+    hidden = design_rows(usable.filter(is_hidden), tasks).select("recordid", "task", "time_h", F.lit(0).cast("bigint").alias("points"),
+                                                                 F.col("y").alias("mean"))
+    points = design_cells(known, tasks).select(columns).union(hidden)
+    parts = _heavy_partitions(long)
+    # A record id of its own: both sides of the cogroup come from the same table.
+    fits = mtgp_fits(known, tasks, min_points, **fit_settings).withColumnRenamed("recordid", "fitted_id")
+    return (points.repartition(parts, "recordid").groupBy("recordid").cogroup(fits.repartition(parts, "fitted_id").groupBy("fitted_id"))
+            .applyInPandas(_hidden_point_errors(len(tasks)), ACCURACY_SCHEMA))
+
+
 def record_gap_share(long: DataFrame, tasks: Sequence[str] = DEFAULT_TASKS, cell_minutes: int = 60) -> DataFrame:
     """Per record and task, the share of its stay's grid cells without a measurement.
 

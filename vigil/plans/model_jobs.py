@@ -9,6 +9,8 @@ stages instead of redoing them; changed inputs give a new key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,43 +22,43 @@ from vigil.operators.constants import (
     DEFAULT_THRESHOLD,
     DEFAULT_TREES,
 )
-from vigil.operators.features import ID, feature_columns
-from vigil.plans.feature_jobs import feature_table
-from vigil.plans.ingest_jobs import ingest_record_files
-from vigil.session import input_fingerprint, table_complete, work_dir
+from vigil.operators.features import ID, LABEL, feature_columns
+from vigil.plans.feature_jobs import feature_table, feature_table_from_fits, icu_indicators, outcome_labels, training_part
+from vigil.plans.ingest_jobs import ingest_record_files, store
+from vigil.plans.mtgp_jobs import fitted_hyperparam_handover
+from vigil.session import input_fingerprint, stored_table, table_complete, work_dir
 from vigil.sources.tables import table_path
 
 MODEL_INPUTS = ("vitals_raw", "gp_hyperparams", "patient_outcomes")
 
 
-def model_store(spark: SparkSession, tables_dir: str, trees: int, learning_rate: float, leaves: int,
+def model_store(spark: SparkSession, tables_dir: str, table: str, trees: int, learning_rate: float, leaves: int,
                 seed: int) -> str:
     key = input_fingerprint(spark, [table_path(tables_dir, t) for t in MODEL_INPUTS])
-    return work_dir(spark, "models", f"{key}-t{trees}-r{learning_rate}-l{leaves}-s{seed}")
+    return work_dir(spark, "models", f"{key}-{table}-t{trees}-r{learning_rate}-l{leaves}-s{seed}")
 
 
-def staged_run(spark: SparkSession, tables_dir: str, trees: int = DEFAULT_TREES,
-               learning_rate: float = DEFAULT_LEARNING_RATE, leaves: int = DEFAULT_LEAVES,
+def staged_run(spark: SparkSession, tables_dir: str, features: Callable[[SparkSession, str], DataFrame] = feature_table,
+               trees: int = DEFAULT_TREES, learning_rate: float = DEFAULT_LEARNING_RATE, leaves: int = DEFAULT_LEAVES,
                seed: int = DEFAULT_SEED):
     """Run ingest, static repair, features and training as stages that each write a table.
 
     A stage whose output is complete is read back instead of redone, so a rerun after a
-    stop resumes at the first unfinished stage. Returns ``(store, model, metrics, split, cv)``.
+    stop resumes at the first unfinished stage. ``features`` is the job that builds the training
+    table. Returns ``(folder, model, metrics, split, cv)``; the model is the one that was saved.
     """
-    store = model_store(spark, tables_dir, trees, learning_rate, leaves, seed)
-    ingest_record_files(spark, tables_dir)
-    table = feature_table(spark, tables_dir)
-    parts = {name: f"{store}/{name}" for name in ("split", "cv", "metrics")}
-    done = all(table_complete(spark, p) for p in parts.values())
-    model = training.load_model(f"{store}/model") if done else None
-    if model is None:
+    folder = model_store(spark, tables_dir, features.__name__, trees, learning_rate, leaves, seed)
+    parts = {name: f"{folder}/{name}" for name in ("split", "cv", "metrics")}
+    # Metrics go last: their completion marks the whole run as done.
+    if not table_complete(spark, parts["metrics"]):
+        ingest_record_files(spark, tables_dir)
         model, metrics, split, cv = training.train_and_evaluate(
-            table, seed=seed, trees=trees, learning_rate=learning_rate, leaves=leaves)
-        training.save_model(model, f"{store}/model")
-        # Metrics go last: their completion marks the whole run as done.
+            features(spark, tables_dir), seed=seed, trees=trees, learning_rate=learning_rate, leaves=leaves)
+        training.save_model(model, f"{folder}/model")
         for name, df in (("split", split), ("cv", cv), ("metrics", metrics)):
             df.write.mode("overwrite").parquet(parts[name])
-    return (store, model) + tuple(spark.read.parquet(parts[n]) for n in ("metrics", "split", "cv"))
+    model = training.load_model(f"{folder}/model")
+    return (folder, model) + tuple(spark.read.parquet(parts[n]) for n in ("metrics", "split", "cv"))
 
 
 def trained(spark: SparkSession, tables_dir: str, **settings):
@@ -108,3 +110,23 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, _, split, _ = trained(spark, tables_dir)
     rows = training.feature_importance(model, feature_columns(split.drop("part")))
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
+
+
+def tree_settings_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated ROC-AUC of the training part by number of leaves and trees. Written once."""
+    def search() -> DataFrame:
+        train = training_part(spark, tables_dir)
+        return training.tree_settings_search(train, feature_columns(train))
+    return stored_table(spark, f"{store(spark, tables_dir, 'gp_hyperparams', 'patient_outcomes')}/tree_settings", search)
+
+
+def score_new_patients(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Risk of death of every patient whose outcome is unknown.
+
+    The model is trained on features from this library's own fits and loaded from its folder. Patients
+    without a fit of their own have no score.
+    """
+    model = staged_run(spark, tables_dir, feature_table_from_fits)[1]
+    known = outcome_labels(spark, tables_dir).filter(F.col(LABEL).isNotNull())
+    patients = icu_indicators(spark, tables_dir).join(known, ID, "left_anti")
+    return training.score_patients(model, patients, fitted_hyperparam_handover(spark, tables_dir), threshold)
