@@ -242,6 +242,37 @@ def test_page_text_keeps_all_parts_of_an_article():
     assert html_text.main_text(articles) == f"{body}\n{body}"
 
 
+def test_page_text_keeps_headings_and_survives_any_markup():
+    text = " ".join(prose(1, 40))
+    article = (f"<article><header><h1>Title</h1></header><h2 class='section-header'>Part</h2><p class='share-price'>{text}</p>"
+               "<div class='share-buttons'>Share</div><p>End</p></article>")
+    assert html_text.main_text(f"<div class='site-header'>Site</div>{article}") == f"Title\nPart\n{text}\nEnd"
+    for odd in ("<![foo[bar]]>", "<![CDATA[x]]>", "<![if !IE]>", "<!x>", "<?php x ?>", "</>", "<!-->"):
+        assert html_text.main_text(f"<p>{text}</p>{odd}<p>Rest</p>") == f"{text}\nRest", odd
+    for odd in ("<![", "<![foo[", "<!", "<", "&#", "<a href='", "<p", "<!--", "</"):
+        assert html_text.main_text(f"<p>{text}</p>{odd}").startswith(text), odd
+    rng = random.Random(6)
+    for _ in range(300):
+        html_text.main_text("".join(rng.choices(["<", ">", "<!", "[", "]]>", "--", "</p>", "<div>", "<a ", "'", "=", "&amp", "x ", "\0"], k=60)))
+
+
+def test_page_text_is_chosen_by_density():
+    long, teaser = " ".join(prose(1, 300)), "<article><a href=a>More</a></article>"
+    assert html_text.main_text(f"<div><p>{long}</p></div><div>{teaser * 3}</div>") == long
+
+
+def test_page_text_of_deep_and_long_pages():
+    text = " ".join(prose(1, 40))
+    for tag in ("div", "b", "p", "ul><li", "table><tr><td"):
+        found = html_text.main_text(f"<{tag}>{text}" * 20_000)
+        assert found.count(text) == 20_000, tag
+
+
+def test_no_pages_have_no_text(spark):
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string, text string")
+    assert html_text.extract_text(pages).count() == 0
+
+
 def test_url_rules(spark):
     urls = {"http://WWW.Example.com/en/1?x": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
             "https://a.example.com/en/": ("a.example.com", "/en/", "example.com/en/", "block"),

@@ -18,13 +18,20 @@ from vigil.sources.tables import read_table
 DROPPED_TAGS = frozenset(
     "aside button canvas dialog footer form head header iframe menu nav noscript object script select style svg "
     "template textarea title".split())
-# Words that mark such an element when they stand in its class, id or role.
+# Words that mark such an element when its class, id or role is made of them, alone or with plain words.
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer gdpr header "
     "login masthead menu modal nav navbar navigation newsletter notice notification overlay pager pagination popup "
     "promo promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar widget".split())
+PLAIN_NAMES = frozenset(
+    "area bar block bottom box btn button buttons container content fixed form global group holder icon icons inner item "
+    "items js left link links list main menu outer panel policy post posts reader readers right section side site slot "
+    "sticky thread top unit user users wrap wrapper".split())
+# Inside an article these hold its title or its sources. So do they beside words such as "section".
+ARTICLE_PARTS = frozenset("header footer".split())
+PART_OF = frozenset("block box content group item panel post section".split())
 # A layout note such as "with-sidebar" describes an element that holds content.
 LAYOUT_NOTE = re.compile(r"\b(?:has|no|with|without)[-_]\w+")
 NEVER_DROPPED = frozenset("html body article main".split())
@@ -41,6 +48,8 @@ SMOOTHING = 1.0
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The region is the smallest element with this share of the dense text.
 REGION_SHARE = 0.8
+# Elements nested deeper than this are taken as siblings, as browsers do.
+DEEPEST = 512
 
 
 @dataclass
@@ -48,14 +57,17 @@ class Element:
     tag: str
     dropped: bool
     number: int
+    in_article: bool
+    in_link: bool
+    in_heading: bool
 
 
 @dataclass
 class Line:
-    """A block's text, the tags met in it, the open elements around it, and if it is only links."""
+    """A block's text, the tags met in it, the innermost element around it, and if it is only links."""
     text: str
     tags: int
-    around: tuple[int, ...]
+    home: int
     links: bool
 
 
@@ -64,20 +76,29 @@ class PageLines(HTMLParser):
     """Turns parser events into the lines of a page that may be article text."""
     lines: list[Line] = field(default_factory=list)
     articles: set[int] = field(default_factory=set)
+    # The element around each element; the page itself is element 0.
+    parents: list[int] = field(default_factory=lambda: [0])
 
     def __post_init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[Element] = []
+        self.open: list[Element] = [Element("", False, 0, False, False, False)]
         self.pieces: list[str] = []
         self.tags = 0
         self.links = True
-        self.made = 0
+
+    def parse_marked_section(self, i, report=1):
+        """Take ``<![`` and what follows as a comment, as browsers do, whatever it holds."""
+        return self.parse_bogus_comment(i, 0)
+
+    def parse_comment(self, i, report=1):
+        """``<!-->`` and ``<!--->`` are whole comments."""
+        empty = re.compile("<!---?>").match(self.rawdata, i)
+        return empty.end() if empty else super().parse_comment(i, report)
 
     def end_line(self):
         text = " ".join("".join(self.pieces).split())
         if text:
-            around = tuple(e.number for e in self.open if e.tag in CONTAINERS)
-            self.lines.append(Line(text, self.tags, around, self.links))
+            self.lines.append(Line(text, self.tags, self.open[-1].number, self.links))
         self.pieces, self.tags, self.links = [], 0, True
 
     def handle_starttag(self, tag, attrs):
@@ -89,11 +110,17 @@ class PageLines(HTMLParser):
             self.close_implied(ENDS.get(tag, {"p"}))
         self.tags += 1
         if tag not in VOID_TAGS:
-            dropped = bool(self.open) and self.open[-1].dropped or is_dropped(tag, attrs)
-            self.made += 1
-            self.open.append(Element(tag, dropped, self.made))
-            if tag in ("article", "main") and not dropped:
-                self.articles.add(self.made)
+            if len(self.open) > DEEPEST:
+                self.open.pop()
+            around = self.open[-1]
+            dropped = around.dropped or is_dropped(tag, attrs, around.in_article)
+            is_article = tag in ("article", "main") and not dropped
+            number = len(self.parents)
+            self.parents.append(around.number)
+            self.open.append(Element(tag, dropped, number, around.in_article or is_article,
+                                     around.in_link or tag == "a", around.in_heading or tag in HEADINGS))
+            if is_article:
+                self.articles.add(number)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -101,7 +128,7 @@ class PageLines(HTMLParser):
             self.handle_endtag(tag)
 
     def close_implied(self, ended):
-        for i in range(len(self.open) - 1, -1, -1):
+        for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in ended:
                 del self.open[i:]
             elif self.open[i].tag in CONTAINERS:
@@ -111,7 +138,7 @@ class PageLines(HTMLParser):
         if tag not in INLINE_TAGS:
             self.end_line()
         self.tags += 1
-        for i in range(len(self.open) - 1, -1, -1):
+        for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
                 del self.open[i:]
                 break
@@ -119,15 +146,15 @@ class PageLines(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1].dropped):
+        around = self.open[-1]
+        if not around.dropped:
             self.pieces.append(data)
             if self.links and data.strip():
-                tags = {e.tag for e in self.open}
-                self.links = "a" in tags and HEADINGS.isdisjoint(tags)
+                self.links = around.in_link and not around.in_heading
 
 
-def is_dropped(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in DROPPED_TAGS:
+def is_dropped(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    if tag in DROPPED_TAGS and not (in_article and tag in ARTICLE_PARTS):
         return True
     if tag in NEVER_DROPPED and tag != "article":
         return False
@@ -137,12 +164,20 @@ def is_dropped(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if name == "style" and value and re.search(r"display\s*:\s*none", value):
             return True
         if name in ("class", "id", "role") and value:
-            words = re.split(r"[^a-z]+", LAYOUT_NOTE.sub(" ", value.lower()))
-            if not DROPPED_NAMES.isdisjoint(words):
+            names = LAYOUT_NOTE.sub(" ", value.lower()).split()
+            if any(marks_boilerplate(set(re.split(r"[^a-z]+", n)) - {""}, in_article) for n in names):
                 return True
     return False
 
 
+def marks_boilerplate(words: set[str], in_article: bool) -> bool:
+    """Whether a name such as "cookie-notice" stands for boilerplate; "share-price" does not."""
+    marks = words & DROPPED_NAMES
+    if marks <= ARTICLE_PARTS and (in_article or words & PART_OF):
+        return False
+    return bool(marks) and words <= DROPPED_NAMES | PLAIN_NAMES
+
+
 def smoothed(values: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
     """Gaussian smoothing; near the ends the weights inside the page are scaled up to one."""
     reach = max(1, round(3 * sigma))
@@ -151,31 +186,34 @@ def smoothed(values: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
     return np.convolve(values, weights)[middle] / np.convolve(np.ones(len(values)), weights)[middle]
 
 
-def content_lines(lines: list[Line], articles: set[int]) -> list[Line]:
+def content_lines(page: PageLines) -> list[Line]:
     """The lines of the page's article.
 
-    The characters per tag of the lines are smoothed. Lines at or above one standard
-    deviation are dense. If article elements hold any of them, the text is all that is in these.
-    Else the region is the smallest element with ``REGION_SHARE`` of their characters. Titles,
-    introductions and short sections can stand outside it, so only lines of nothing but links,
-    which are menus there, are left out.
+    The characters per tag of the lines are smoothed. Lines at or above one standard deviation are
+    dense, and the region is the smallest element with ``REGION_SHARE`` of their characters. If article
+    elements hold it, or the same share of the dense text, the text is all that is in those of them
+    with dense lines. Else titles, introductions and short sections can stand outside the region, so
+    only lines of nothing but links, which are menus there, are left out.
     """
+    lines, parents = page.lines, page.parents
     sizes = np.array([len(line.text) for line in lines], float)
     ratio = smoothed(sizes / np.array([max(1, line.tags) for line in lines]))
     dense = ratio >= min(ratio.std(), ratio.max())
-    held: dict[int, float] = {}
-    for line, size, counts in zip(lines, sizes, dense, strict=True):
-        if counts:
-            for element in line.around:
-                held[element] = held.get(element, 0.0) + size
-    inside = articles & held.keys()
-    if inside:
-        return [line for line in lines if not inside.isdisjoint(line.around)]
-    enough = [e for e in held if held[e] >= REGION_SHARE * sizes[dense].sum()]
-    if not enough:
-        return lines
-    region = max(enough)
-    return [line for line in lines if region in line.around or not line.links]
+    held = [0.0] * len(parents)
+    for line, size in zip(lines, sizes * dense, strict=True):
+        held[line.home] += size
+    for element in range(len(parents) - 1, 0, -1):
+        held[parents[element]] += held[element]
+    enough = REGION_SHARE * held[0]
+    region = max(e for e, size in enumerate(held) if size >= enough)
+    in_article, in_region = [False] * len(parents), [False] * len(parents)
+    for element, parent in enumerate(parents):
+        in_article[element] = in_article[parent] or element in page.articles and held[element] > 0
+        in_region[element] = in_region[parent] or element == region
+    in_articles = sum(size for line, size in zip(lines, sizes * dense, strict=True) if in_article[line.home])
+    if in_article[region] or in_articles >= enough:
+        return [line for line in lines if in_article[line.home]]
+    return [line for line in lines if in_region[line.home] or not line.links]
 
 
 def main_text(html: str | None) -> str:
@@ -184,7 +222,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    return "\n".join(line.text for line in content_lines(page.lines, page.articles)) if page.lines else ""
+    return "\n".join(line.text for line in content_lines(page)) if page.lines else ""
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
