@@ -83,10 +83,38 @@ def test_replayed_batch_changes_nothing(spark):
     before = rows_of_spark(rs.read_long_table(spark, tables), LONG)
     # Replaying the same lines (as after a stop before the checkpoint was written).
     batch = spark.createDataFrame(SECOND, VITALS_RAW)
-    rs.merge_batch(batch, 99, tables, f"{run}/replay")
+    rs.merge_batch(batch, tables)
     assert_same_rows(rows_of_spark(rs.read_long_table(spark, tables), LONG), before)
 
 
+@pytest.mark.parametrize("writes", range(6))
+def test_a_stop_between_two_writes_loses_nothing(spark, monkeypatch, writes):
+    run, tables = run_waves(spark, [FIRST], None)
+    batch = spark.createDataFrame(SECOND + THIRD, VITALS_RAW)
+    before = rows_of_spark(rs.read_long_table(spark, tables), LONG)
+    write, left = rs._write_buckets, iter(range(writes))
+
+    def stopping(*args):
+        if next(left, None) is None:
+            raise InterruptedError
+        write(*args)
+
+    def stopped(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(rs, "_write_buckets", stopping)
+        patch.setattr(rs, "write_manifest", stopped)
+        with pytest.raises(InterruptedError):
+            rs.merge_batch(batch, tables)
+    assert_same_rows(rows_of_spark(rs.read_long_table(spark, tables), LONG), before)
+    # A restart may name another number of buckets; the tables keep theirs.
+    rs.merge_batch(batch, rs.StreamTables(tables.root, buckets=9))
+    everything = spark.createDataFrame(FIRST + SECOND + THIRD, VITALS_RAW)
+    assert_same_rows(rows_of_spark(rs.read_long_table(spark, tables), LONG),
+                     rows_of_spark(cleaning.ingest_record_files(everything), LONG))
+
+
 def test_latest_values_match_brute_force(spark):
     run, tables = run_waves(spark, [FIRST, SECOND, THIRD])
     long = rs.read_long_table(spark, tables).collect()

@@ -9,20 +9,26 @@ Each micro-batch is merged into target tables kept below one folder:
 ``quarantine``  their lines whose time cannot be read
 ``latest``      each record's latest clean value of every parameter, with its row count
 
-All five are Parquet tables partitioned by ``bucket``, a hash of the record id, so one
-record's files, lines and latest values share a bucket. A micro-batch rewrites only the
-buckets it touches (dynamic partition overwrite): a newer delivery of a file replaces
-every row of the older one, an older delivery arriving late changes nothing, and lines
-of one delivery split over several batches are joined up again. The merge is a pure
-function of the held tables and the batch, so replaying a batch after a stop gives the
-same tables; the stream's checkpoint records which batches are done.
-
-Each touched bucket also gets one marker row (``_marker`` true) so that a bucket whose
-rows were all retracted is still rewritten; readers drop the markers.
+All five are Parquet tables cut into buckets by a hash of the record id, so one record's
+files, lines and latest values share a bucket. A micro-batch builds the buckets it touches
+anew in a folder of its own: a newer delivery of a file replaces every row of the older one, an
+older delivery arriving late changes nothing, and lines of one delivery split over several
+batches are joined up again. Then one small manifest, which names the folder that holds each
+bucket, makes the batch visible in all tables at once. A stop at any moment leaves the last
+manifest and all that it names untouched, and the stream sends the batch again. The merge is a
+pure function of the held tables and the batch, so a replayed batch gives the same tables.
+
+Readers keep what they have opened: folders are never changed once they are written. Those that
+no manifest names any more can be deleted when nobody reads them.
+
+Each touched bucket also gets one marker row (``_marker`` true), so that a bucket whose
+rows were all retracted still has a file; readers drop the markers.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +46,51 @@ LATEST_COLUMNS = ["recordid", "parameter", "time_min", "value", "rows"]
 
 @dataclass(frozen=True)
 class StreamTables:
-    """Locations of the merged target tables below ``root``."""
+    """Location of the merged target tables, and the number of buckets for new ones."""
 
     root: str
     buckets: int = DEFAULT_BUCKETS
 
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
+    def path(self, *parts: str) -> str:
+        return "/".join([self.root.rstrip("/"), *parts])
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The batch folder that holds each bucket. The number of buckets is that of the first batch."""
+
+    number: int
+    buckets: int
+    folders: dict[int, str]
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def read_manifest(spark: SparkSession, tables: StreamTables) -> Manifest:
+    """The newest manifest; before the first batch, one without folders."""
+    fs, folder = _file_system(spark, tables.path("manifests"))
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    numbers = [int(n.removesuffix(".json")) for n in names if n.removesuffix(".json").isdigit()]
+    if not numbers:
+        return Manifest(0, tables.buckets, {})
+    text = spark.read.text(tables.path("manifests", f"{max(numbers)}.json"), wholetext=True).first().value
+    held = json.loads(text)
+    return Manifest(max(numbers), held["buckets"], {int(b): f for b, f in held["folders"].items()})
+
+
+def write_manifest(spark: SparkSession, tables: StreamTables, manifest: Manifest) -> None:
+    """Write the manifest beside the others and give it its name in one step."""
+    fs, draft = _file_system(spark, tables.path("manifests", f"draft-{uuid.uuid4().hex}"))
+    out = fs.create(draft)
+    out.write(bytearray(json.dumps({"buckets": manifest.buckets, "folders": manifest.folders}).encode()))
+    out.close()
+    _, final = _file_system(spark, tables.path("manifests", f"{manifest.number}.json"))
+    if not fs.rename(draft, final):
+        raise RuntimeError(f"Another stream has written {final}")
 
 
 def delivery_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,12 +105,14 @@ def bucket_of(recordid, buckets: int):
     return F.pmod(F.xxhash64(recordid), F.lit(buckets)).cast("int")
 
 
-def _held(spark: SparkSession, path: str, columns: list[str], buckets_df: DataFrame) -> DataFrame | None:
-    """Held rows of the touched buckets, or None before the first write."""
-    if not path_exists(spark, path):
+def _held(spark: SparkSession, tables: StreamTables, manifest: Manifest, name: str, columns: list[str],
+          touched: list[int] | None = None) -> DataFrame | None:
+    """Rows of the given buckets, or of all; None if no batch has written any."""
+    chosen = manifest.folders if touched is None else {b: manifest.folders[b] for b in touched if b in manifest.folders}
+    if not chosen:
         return None
-    held = spark.read.parquet(path).filter(~F.col("_marker"))
-    return held.join(F.broadcast(buckets_df), "bucket", "left_semi").select("bucket", *columns)
+    paths = [tables.path("batches", folder, name, f"bucket={bucket}") for bucket, folder in sorted(chosen.items())]
+    return spark.read.parquet(*paths).filter(~F.col("_marker")).select(*columns)
 
 
 def _with_markers(rows: DataFrame, buckets_df: DataFrame) -> DataFrame:
@@ -75,10 +121,8 @@ def _with_markers(rows: DataFrame, buckets_df: DataFrame) -> DataFrame:
     return rows.unionByName(markers, allowMissingColumns=True)
 
 
-def _replace_buckets(df: DataFrame, path: str) -> None:
-    (df.repartition("bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+def _write_buckets(df: DataFrame, path: str) -> None:
+    df.repartition("bucket").write.partitionBy("bucket").parquet(path)
 
 
 def latest_values(long: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -96,53 +140,53 @@ def latest_values(long: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
                     F.col("_l.value").alias("value"), "rows"))
 
 
-def merge_batch(batch: DataFrame, batch_id: int, tables: StreamTables, staging_root: str) -> None:
+def merge_batch(batch: DataFrame, tables: StreamTables) -> None:
     """Merge one micro-batch of raw delivery lines into the target tables."""
     spark = batch.sparkSession
-    lines = record_file_lines(batch).withColumn("bucket", bucket_of(F.col("recordid"), tables.buckets))
+    manifest = read_manifest(spark, tables)
+    lines = record_file_lines(batch).withColumn("bucket", bucket_of(F.col("recordid"), manifest.buckets))
     batch_files = (lines.groupBy("bucket", *FILE_KEYS, "recordid")
                    .agg(F.max("file_mtime").alias("file_mtime")))
-    # The touched buckets: at most ``tables.buckets`` small integers.
+    # The touched buckets: at most ``manifest.buckets`` small integers.
     touched = [r.bucket for r in batch_files.select("bucket").distinct().collect()]
     if not touched:
         return
     buckets_df = spark.createDataFrame([(b,) for b in touched], "bucket int")
     file_cols = [*FILE_KEYS, "recordid", "file_mtime"]
-
-    held_files = _held(spark, tables.path("files"), file_cols, buckets_df)
-    files = batch_files if held_files is None else held_files.unionByName(batch_files)
-    files = files.groupBy("bucket", *FILE_KEYS, "recordid").agg(F.max("file_mtime").alias("file_mtime"))
-
-    current = ["bucket", *FILE_KEYS, "file_mtime"]
-    fresh = (lines.join(files.select(*current), current, "left_semi")
-             .select("bucket", *FILE_KEYS, "file_mtime", "recordid", "line_no", "time_text",
-                     "parameter", "value_text"))
-    held_lines = _held(spark, tables.path("lines"),
-                       [*FILE_KEYS, "file_mtime", "recordid", "line_no", "time_text", "parameter", "value_text"],
-                       buckets_df)
+    line_cols = [*FILE_KEYS, "file_mtime", "recordid", "line_no", "time_text", "parameter", "value_text"]
+
+    held_files = _held(spark, tables, manifest, "files", file_cols, touched)
+    files = batch_files.select(*file_cols)
+    if held_files is not None:
+        files = files.unionByName(held_files)
+    files = (files.groupBy(*FILE_KEYS, "recordid").agg(F.max("file_mtime").alias("file_mtime"))
+             .withColumn("bucket", bucket_of(F.col("recordid"), manifest.buckets)))
+
+    folder = f"batch-{manifest.number + 1}-{uuid.uuid4().hex}"
+
+    def write(rows: DataFrame, name: str) -> DataFrame:
+        path = tables.path("batches", folder, name)
+        _write_buckets(_with_markers(rows, buckets_df), path)
+        return spark.read.parquet(path).filter(~F.col("_marker")).drop("_marker")
+
+    current = [*FILE_KEYS, "file_mtime"]
+    newest = write(files, "files").select(*current)
+    fresh = lines.select(*line_cols)
+    held_lines = _held(spark, tables, manifest, "lines", line_cols, touched)
     if held_lines is not None:
-        fresh = fresh.unionByName(held_lines.join(files.select(*current), current, "left_semi"))
+        fresh = fresh.unionByName(held_lines)
     # One row per line key: copies of a line, and a line replayed after a stop, count once.
-    current_lines = fresh.dropDuplicates(["bucket", *FILE_KEYS, "line_no"])
-
-    stage = f"{staging_root.rstrip('/')}/batch-{batch_id}"
-    files.write.mode("overwrite").parquet(f"{stage}/files")
-    current_lines.write.mode("overwrite").parquet(f"{stage}/lines")
-    files = spark.read.parquet(f"{stage}/files")
-    current_lines = spark.read.parquet(f"{stage}/lines")
+    fresh = fresh.join(newest, current, "left_semi").dropDuplicates([*FILE_KEYS, "line_no"])
+    current_lines = write(fresh.withColumn("bucket", bucket_of(F.col("recordid"), manifest.buckets)), "lines")
 
     annotated = annotate_delivery_lines(current_lines)
-    long = annotated.filter(F.col("status") == "kept").select("bucket", *LONG_COLUMNS)
+    long = write(annotated.filter(F.col("status") == "kept").select("bucket", *LONG_COLUMNS), "long")
     reason = F.when(F.col("time_text").isNull(), "null_time").otherwise("malformed_time")
-    bad = (annotated.filter(F.col("status") == "bad_time").withColumn("reason", reason)
-           .select("bucket", *QUARANTINE_COLUMNS))
-    latest = latest_values(long, ("bucket",))
-
-    _replace_buckets(_with_markers(files, buckets_df), tables.path("files"))
-    _replace_buckets(_with_markers(current_lines, buckets_df), tables.path("lines"))
-    _replace_buckets(_with_markers(long, buckets_df), tables.path("long"))
-    _replace_buckets(_with_markers(bad, buckets_df), tables.path("quarantine"))
-    _replace_buckets(_with_markers(latest, buckets_df), tables.path("latest"))
+    write(annotated.filter(F.col("status") == "bad_time").withColumn("reason", reason)
+          .select("bucket", *QUARANTINE_COLUMNS), "quarantine")
+    write(latest_values(long, ("bucket",)), "latest")
+    write_manifest(spark, tables, Manifest(manifest.number + 1, manifest.buckets,
+                                           manifest.folders | dict.fromkeys(touched, folder)))
 
 
 def start_record_ingest(stream: DataFrame, tables: StreamTables, checkpoint_dir: str,
@@ -153,34 +197,32 @@ def start_record_ingest(stream: DataFrame, tables: StreamTables, checkpoint_dir:
     processing-time trigger. A restart with the same checkpoint resumes after the last
     completed batch.
     """
-    staging_root = f"{checkpoint_dir.rstrip('/')}/staging"
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: merge_batch(df, bid, tables, staging_root))
+              .foreachBatch(lambda df, _: merge_batch(df, tables))
               .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/progress"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute")
     return writer.start()
 
 
-def _read(spark: SparkSession, path: str, columns: list[str], schema: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).filter(~F.col("_marker")).select(*columns)
+def _read(spark: SparkSession, tables: StreamTables, name: str, columns: list[str], schema: str) -> DataFrame:
+    held = _held(spark, tables, read_manifest(spark, tables), name, columns)
+    return spark.createDataFrame([], schema) if held is None else held
 
 
 def read_long_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return _read(spark, tables.path("long"), LONG_COLUMNS,
+    return _read(spark, tables, "long", LONG_COLUMNS,
                  "folder string, recordid bigint, line_no bigint, time_min bigint, parameter string, value double")
 
 
 def read_quarantine(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return _read(spark, tables.path("quarantine"), QUARANTINE_COLUMNS,
+    return _read(spark, tables, "quarantine", QUARANTINE_COLUMNS,
                  "folder string, file_name string, file_mtime timestamp, line_no bigint, time_text string, "
                  "parameter string, value_text string, reason string")
 
 
 def read_latest_values(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return _read(spark, tables.path("latest"), LATEST_COLUMNS,
+    return _read(spark, tables, "latest", LATEST_COLUMNS,
                  "recordid bigint, parameter string, time_min bigint, value double, rows bigint")
 
 
