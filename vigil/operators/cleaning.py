@@ -142,18 +142,30 @@ def data_quality_report(annotated: DataFrame) -> DataFrame:
                  F.count_if(F.col("clamped")).alias("clamped")))
 
 
-def write_long_table(long: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the long table as Parquet, partitioned by folder and clustered by record.
+def write_long_table(long: DataFrame, path: str, mode: str = "overwrite", outcomes: bool = False) -> None:
+    """Write lines as Parquet in the order of record, parameter and time.
 
-    Rebalancing gathers each record's lines but splits a record that outgrows a partition, so a
-    very long stay is written by several tasks. ``folder`` stays an ordinary column, with its text
-    as it was; the partitions are named by its copy ``from_folder``.
+    The files of a folder, in the order of their names, are sorted as a whole. Ranges are cut by all
+    three columns, so a very long stay is written by several tasks. ``folder`` stays an ordinary
+    column, with its text as it was; the partitions are named by its copy ``from_folder``, below
+    those of ``status`` if the lines have ``outcomes``.
     """
-    (long.hint("rebalance", F.col("recordid"))
-     .sortWithinPartitions("recordid", "parameter", "time_min")
-     .withColumn("from_folder", F.col("folder"))
+    parts = [*(["status"] if outcomes else []), "from_folder"]
+    order = ["recordid", "parameter", "time_min"]
+    (long.withColumn("from_folder", F.col("folder"))
+     .repartitionByRange(*order).sortWithinPartitions(*parts, *order)
      # Only a whole overwrite leaves the marker that tells a complete table.
-     .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("from_folder").parquet(path))
+     .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(path))
+
+
+def write_annotated_lines(annotated: DataFrame, path: str) -> None:
+    """Write every line with its outcome, so that one pass yields measurements, quarantine and quality report.
+
+    The raw texts are kept for quarantined lines only.
+    """
+    raw = [c for c in QUARANTINE_COLUMNS if c not in (*LONG_COLUMNS, "reason")]
+    write_long_table(annotated.select(*LONG_COLUMNS, *[F.when(F.col("status") == "bad_time", F.col(c)).alias(c) for c in raw],
+                                      "converted", "clamped", "status"), path, outcomes=True)
 
 
 # Reference SQL: the clean long table and its side outputs, stated over ``vitals_raw``.

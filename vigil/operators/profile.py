@@ -141,35 +141,39 @@ def _pearson(sxy: Column, sxx: Column, syy: Column, n: Column, x_varies: Column,
     return F.when((n >= 2) & x_varies & y_varies, clipped)
 
 
-def _co_moments(cells: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
-    """Co-moments of every pair ``param1 < param2`` over buckets where both have a cell.
+def _correlations(cells: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+    """Correlations of all ordered pairs of parameters over the buckets where both have a cell.
 
-    A self-join on (keys, bucket): it pairs only the parameters measured in the same
-    bucket, so the join is spread over buckets and a long stay is not a hot key.
+    A bucket's cells are gathered once (at most one for each parameter) and its pairs go straight
+    into partial sums, so a long stay is spread over its buckets. What is gathered for each key
+    after that are its pairs, bounded by the number of parameters.
     """
-    left = cells.select(*keys, bucket, F.col("parameter").alias("param1"), F.col("value").alias("x"))
-    right = cells.select(*keys, bucket, F.col("parameter").alias("param2"), F.col("value").alias("y"))
-    return (left.join(right, [*keys, bucket]).filter(F.col("param1") < F.col("param2"))
-            .groupBy(*keys, "param1", "param2")
-            .agg(F.count("*").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
-                 F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-                 varies("x").alias("x_varies"),
-                 varies("y").alias("y_varies")))
-
-
-def _correlations(cells: DataFrame, keys: Sequence[str], bucket: str, upper_pairs: DataFrame) -> DataFrame:
-    co = _co_moments(cells, keys, bucket)
-    upper = (upper_pairs.join(co, [*keys, "param1", "param2"], "left")
-             .select(*keys, "param1", "param2",
-                     _pearson(F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("n"),
-                              F.col("x_varies"), F.col("y_varies")).alias("corr"),
-                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
-    lower = upper.select(*keys, F.col("param2").alias("param1"), F.col("param1").alias("param2"), "corr", "n")
-    diag = (cells.groupBy(*keys, "parameter")
-            .agg(F.count("*").alias("n"), varies("value").alias("v"))
-            .select(*keys, F.col("parameter").alias("param1"), F.col("parameter").alias("param2"),
-                    F.when((F.col("n") >= 2) & F.col("v"), F.lit(1.0)).alias("corr"), "n"))
-    return upper.unionByName(lower).unionByName(diag)
+    def pair(a: Column, b: Column) -> Column:
+        return F.struct(a["parameter"].alias("param1"), b["parameter"].alias("param2"), a["value"].alias("x"), b["value"].alias("y"))
+    gathered = cells.groupBy(*keys, bucket).agg(F.sort_array(F.collect_list(F.struct("parameter", "value"))).alias("_cells"))
+    pairs = F.flatten(F.transform("_cells", lambda a, i: F.transform(
+        F.slice("_cells", i + 1, F.size("_cells")), lambda b: pair(a, b))))
+    r = _pearson(F.regr_sxy("y", "x"), F.regr_sxx("y", "x"), F.regr_syy("y", "x"), F.count("*"), varies("x"), varies("y"))
+    same = F.col("param1") == F.col("param2")
+    found = (gathered.select(*keys, F.inline(pairs)).groupBy(*keys, "param1", "param2")
+             .agg(r.alias("corr"), F.count("*").alias("n"))
+             .withColumn("corr", F.when(same & F.col("corr").isNotNull(), F.lit(1.0)).otherwise(F.col("corr"))))
+
+    # Pairs that never meet are the numbers i * size + j that no pair found has.
+    per_key = found.groupBy(*keys).agg(F.collect_list(F.struct("param1", "param2", "corr", "n")).alias("_found"),
+                                       F.sort_array(F.collect_list(F.when(same, F.col("param1")))).alias("_names"))
+    size = F.size("_names")
+
+    def number(a: Column, b: Column) -> Column:
+        return ((F.array_position("_names", a) - 1) * size + F.array_position("_names", b) - 1).cast("int")
+    mirrored = F.transform(F.filter("_found", lambda p: p["param1"] != p["param2"]), lambda p: F.struct(
+        p["param2"].alias("param1"), p["param1"].alias("param2"), p["corr"].alias("corr"), p["n"].alias("n")))
+    met = per_key.filter(size > 0).select(*keys, "_names", F.concat("_found", mirrored).alias("_met"))
+    apart = F.transform(
+        F.array_except(F.sequence(F.lit(0), size * size - 1), F.transform("_met", lambda p: number(p["param1"], p["param2"]))),
+        lambda k: F.struct(F.get("_names", F.floor(k / size).cast("int")).alias("param1"), F.get("_names", k % size).alias("param2"),
+                           F.lit(None).cast("double").alias("corr"), F.lit(0).cast("bigint").alias("n")))
+    return met.select(*keys, F.inline(F.concat("_met", apart)))
 
 
 def record_correlation(cells: DataFrame) -> DataFrame:
@@ -178,24 +182,12 @@ def record_correlation(cells: DataFrame) -> DataFrame:
     ``cells`` is :func:`record_time_pivot` output. Pairs that never share a bucket have
     ``n = 0`` and NULL ``corr``; the diagonal is 1 or NULL.
     """
-    params = cells.select("recordid", "parameter").distinct()
-    upper = (params.select("recordid", F.col("parameter").alias("param1"))
-             .join(params.select("recordid", F.col("parameter").alias("param2")), "recordid")
-             .filter(F.col("param1") < F.col("param2")))
-    return _correlations(cells, ["recordid"], "bucket", upper)
+    return _correlations(cells, ["recordid"], "bucket")
 
 
 def cohort_correlation(cells: DataFrame) -> DataFrame:
-    """Pearson r of every ordered pair of the cohort's parameters over shared minutes.
-
-    The parameter vocabulary is bounded metadata, so the list of pairs is built from the
-    distinct names on the driver and joined by name.
-    """
-    names = sorted(r[0] for r in cells.select("parameter").distinct().collect())
-    spark = cells.sparkSession
-    pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    upper = spark.createDataFrame(pairs, "param1 string, param2 string")
-    return _correlations(cells, [], "time_min", upper)
+    """Pearson r of every ordered pair of the cohort's parameters over shared minutes."""
+    return _correlations(cells, [], "time_min")
 
 
 def top_correlations(correlations: DataFrame, k: int = 5) -> DataFrame:

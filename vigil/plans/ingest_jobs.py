@@ -1,7 +1,7 @@
 """Jobs over record-file deliveries: each takes a session and the folder of input tables.
 
-The clean long table and the quarantine are written once below the checkpoint folder, under a key
-made of the input files. All jobs over the same deliveries read them from there.
+The cleaned lines are written once below the checkpoint folder, under a key made of the input files.
+The measurements, the quarantine and the quality report of the same deliveries are read from there.
 """
 
 from __future__ import annotations
@@ -24,31 +24,33 @@ def store(spark: SparkSession, tables_dir: str, *names: str) -> str:
     return work_dir(spark, "tables", key)
 
 
+def annotated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of ``vitals_raw``'s newest deliveries with its outcome, a partition for each outcome."""
+    return stored_table(spark, f"{store(spark, tables_dir)}/lines",
+                        lambda: cleaning.annotate_lines(raw_lines(spark, tables_dir)), cleaning.write_annotated_lines)
+
+
 def clean_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean long table of measurements built from ``vitals_raw``."""
-    return stored_table(spark, f"{store(spark, tables_dir)}/long",
-                        lambda: cleaning.ingest_record_files(raw_lines(spark, tables_dir)),
-                        cleaning.write_long_table).select(*cleaning.LONG_COLUMNS)
+    return cleaning.long_table(annotated_lines(spark, tables_dir))
 
 
 def ingest_record_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest deliveries of record files, parsed, range-checked: the clean long table.
 
-    Writes the long table and the quarantine of lines with unreadable times.
+    The same pass stores the quarantine of lines with unreadable times.
     """
-    ingest_quarantine(spark, tables_dir)
     return clean_long(spark, tables_dir)
 
 
 def ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose elapsed time cannot be read, with the reason."""
-    return stored_table(spark, f"{store(spark, tables_dir)}/quarantine",
-                        lambda: cleaning.quarantine(cleaning.annotate_lines(raw_lines(spark, tables_dir))))
+    return cleaning.quarantine(annotated_lines(spark, tables_dir))
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per parameter name, how many lines ingest kept, nulled, converted or clamped."""
-    return cleaning.data_quality_report(cleaning.annotate_lines(raw_lines(spark, tables_dir)))
+    return cleaning.data_quality_report(annotated_lines(spark, tables_dir))
 
 
 def record_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ import hashlib
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Part of every stored result's key. Raise it when a rule changes what a stored table holds.
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 
 # Settings that every vigil job relies on: UTC timestamps, adaptive execution with
 # skew splitting (one stay may hold a large share of all lines) and no web UI.
@@ -105,13 +106,40 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()[:16]
 
 
+def publish(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished folder to a path that doesn't exist yet. If it does exist, it stays as it is."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fs = jvm.org.apache.hadoop.fs
+    to = fs.Path(target)
+    context = fs.FileContext.getFileContext(to.toUri() if to.toUri().getScheme() else fs.FileSystem.getDefaultUri(
+        spark.sparkContext._jsc.hadoopConfiguration()), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.Path(source), to, gateway.new_array(getattr(fs, "Options$Rename"), 0))
+    except Py4JJavaError:
+        if not path_exists(spark, target):
+            raise
+
+
 def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame],
                  write: Callable[[DataFrame, str], None] | None = None) -> DataFrame:
-    """The table at ``path``; built and written first unless a complete copy exists."""
+    """The table at ``path``; built and written first unless a complete copy exists.
+
+    The table is written in a folder of its own and moved to ``path`` when complete, so no session
+    sees or overwrites a part of another's. Of several sessions that build it at once, the first to
+    finish provides it. ``write`` may put more folders beside the table; they move before it.
+    """
     if not table_complete(spark, path):
-        df = build()
-        if write is None:
-            df.write.mode("overwrite").parquet(path)
-        else:
-            write(df, path)
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        own = f"{parent}/_writing-{uuid.uuid4().hex}"
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own)
+        files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        try:
+            (write or (lambda df, to: df.write.parquet(to)))(build(), f"{own}/{name}")
+            written = [f.getPath().getName() for f in files.listStatus(folder)]
+            for part in sorted(written, key=lambda part: part == name):
+                publish(spark, f"{own}/{part}", f"{parent}/{part}")
+        finally:
+            files.delete(folder, True)
+        if not table_complete(spark, path):
+            raise RuntimeError(f"{path} holds something other than a complete table")
     return spark.read.parquet(path)
