@@ -167,6 +167,16 @@ def test_repeated_lines(spark, nothing):
     assert repeated_lines.repeated_lines(nothing).count() == 0
 
 
+def test_long_line_without_breaks(spark):
+    words = [f"w{i * 7919 % 100_003}" for i in range(60_000)]
+    changed, other = [*words], [*words]
+    changed[40_000] = "other"
+    other[100] = other[59_000] = "again"
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate([words, changed, other, words[:63] + words[64:]])],
+                                 "doc_id bigint, text string")
+    assert {r.doc: r.removed for r in repeated_lines.repeated_lines(docs).collect()} == {1: [0], 3: [0]}
+
+
 def test_short_lines_repeat_but_for_one_word(spark):
     lines = ["Share on Twitter", "Share on Facebook", "Share this on Facebook", "Read more", "Read this", "Read more here",
              "Read", "All rights are reserved", "All rights reserved", "rights reserved", "Some rights were reserved",

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,19 +176,29 @@ def find_hits(documents: DataFrame, items: DataFrame, hits: str, text_column: st
     return rows
 
 
+# The automaton that this Python worker used last, by its key. Later tasks of the worker use it again.
+AUTOMATA: dict[str, SuffixAutomaton] = {}
+
+
+def worker_automaton(key: str, items: Broadcast, window: int) -> SuffixAutomaton:
+    if key not in AUTOMATA:
+        AUTOMATA.clear()
+        AUTOMATA[key] = SuffixAutomaton(items.value, window)
+    return AUTOMATA[key]
+
+
 def matcher(spark: SparkSession, block: list[tuple[str, list[bytes]]], window: int):
     """A vectorised function that adds a block's hits to those found before."""
     shared = spark.sparkContext.broadcast(block)
-    built: list[SuffixAutomaton] = []
+    key = uuid.uuid4().hex
 
     @F.pandas_udf(HITS)
     def match(texts: pd.Series, before: pd.DataFrame) -> pd.DataFrame:
-        if not built:
-            built.append(SuffixAutomaton(shared.value, window))
+        automaton = worker_automaton(key, shared, window)
         out = []
         for text, old_spans, old_items in zip(texts, before["spans"], before["items"], strict=True):
             words = normal_words(text)
-            spans, items = built[0].match(words)
+            spans, items = automaton.match(words)
             if old_spans is not None and len(old_spans):
                 merged: list[list[int]] = []
                 for first, last in sorted([*spans, *((s["first"], s["last"]) for s in old_spans)], key=lambda s: s[1]):

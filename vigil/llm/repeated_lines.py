@@ -10,6 +10,8 @@ from vigil.sources.tables import read_table
 
 # One word is at most a third of a line of this length. In a shorter line, no word may be replaced or missing.
 MIN_WORDS = 3
+# Up to this many words a line is one block of running_xor.
+BLOCK = 64
 
 
 def half_keys(words: Column) -> Column:
@@ -29,9 +31,20 @@ def half_keys(words: Column) -> Column:
 
 
 def running_xor(values: Column) -> Column:
-    """Element i combines the first i values."""
-    return F.aggregate(values, F.array(F.lit(0).cast("bigint")),
-                       lambda acc, x: F.concat(acc, F.array(F.element_at(acc, -1).bitwiseXOR(x))))
+    """Element i combines the first i values.
+
+    Appending copies an array, so the values of a long line go in blocks of about the root of their number.
+    """
+    n = F.size(values)
+    step = F.greatest(F.lit(BLOCK), F.ceil(F.sqrt(n)).cast("int"))
+
+    def block(part: Column, start: Column) -> Column:
+        combined = F.aggregate(part, F.array(start), lambda acc, x: F.concat(acc, F.array(F.element_at(acc, -1).bitwiseXOR(x))))
+        return F.slice(combined, F.lit(2), step)
+    blocks = F.aggregate(F.sequence(F.lit(0), F.floor((n - 1) / step).cast("int")), F.array(F.array(F.lit(0).cast("bigint"))),
+                         lambda acc, b: F.concat(acc, F.array(block(F.slice(values, b * step + 1, step),
+                                                                    F.element_at(F.element_at(acc, -1), -1)))))
+    return F.flatten(blocks)
 
 
 def deletion_neighbourhood(lines: DataFrame) -> DataFrame:
@@ -42,10 +55,9 @@ def deletion_neighbourhood(lines: DataFrame) -> DataFrame:
     the hashes of its words and of their places, so all variants of a line take one pass over it.
     """
     n = F.size("words")
-    placed = lines.select(
-        "line", "first", n.alias("n"),
-        running_xor(F.transform("words", lambda w, i: F.xxhash64(w, i))).alias("before"),
-        running_xor(F.transform("words", lambda w, i: F.xxhash64(w, i - 1))).alias("after"))
+    hashed = lines.select("line", "first", n.alias("n"), F.transform("words", lambda w, i: F.xxhash64(w, i)).alias("here"),
+                          F.transform("words", lambda w, i: F.xxhash64(w, i - 1)).alias("earlier"))
+    placed = hashed.select("line", "first", "n", running_xor(F.col("here")).alias("before"), running_xor(F.col("earlier")).alias("after"))
     whole = F.struct(F.lit(-1).alias("at"), F.xxhash64(F.element_at("before", -1), "n").alias("variant"))
     without = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.struct(
         i.alias("at"), F.xxhash64(F.get("before", i).bitwiseXOR(F.element_at("after", -1)).bitwiseXOR(F.get("after", i + 1)),
