@@ -99,6 +99,25 @@ def test_fits_recover_length_scale_and_give_every_record_a_status(spark):
     assert math.sqrt(sum(e * e for e in errors) / len(errors)) < 5
 
 
+def test_refresh_fits_only_records_whose_points_changed(spark):
+    # Made-up records: 1 comes again in another order, 2 with one value more often, 3 is gone, 4 is new, 5 has few points.
+    def stay(record, points, folder="a"):
+        return [(folder, record, i, t, "HR", v) for i, (t, v) in enumerate(points)]
+    points = [(30 * i, 80.0 + 5 * math.sin(i / 3)) for i in range(24)]
+    schema = "folder string, recordid bigint, line_no bigint, time_min bigint, parameter string, value double"
+    old = spark.createDataFrame(stay(1, points) + stay(2, points) + stay(3, points) + stay(5, points[:4]), schema)
+    new = spark.createDataFrame(stay(1, points[::-1], "b") + [("a", 1, 99, 5, "Glucose", 9.0)] + stay(2, [*points, points[0]])
+                                + stay(4, points) + stay(5, points[:3]), schema)
+    # Marks show which rows are taken over from the earlier fits.
+    before = mtgp.refresh_fits(old, starts=1).withColumn("iterations", F.lit(-1)).cache()
+    after = mtgp.refresh_fits(new, before, starts=1).cache()
+    assert {r.recordid: r.iterations == -1 for r in after.collect()} == {1: True, 2: False, 4: False, 5: False}
+    found = {r.recordid: r for r in mtgp.fit_changes(before, after).collect()}
+    assert {k: (r.action, r.points_before, r.points_after) for k, r in found.items()} == {
+        1: ("kept", 24, 24), 2: ("refitted", 24, 25), 3: ("removed", 24, None), 4: ("new", None, 24)}
+    assert found[1].ell_before == found[1].ell_after > 0 and found[4].ell_before is None
+
+
 def made_up_features(spark, n=120):
     # Made-up feature rows for the test: risk rises with x1; x2 holds nulls, NaN and infinities.
     rng = np.random.default_rng(7)

@@ -278,6 +278,44 @@ def mtgp_fits(long: DataFrame, tasks: Sequence[str] = DEFAULT_TASKS, min_points:
     return records.join(best, "recordid", "left").select("recordid", "n_points", *values, status.alias("status"))
 
 
+def measurement_digests(long: DataFrame, tasks: Sequence[str] = DEFAULT_TASKS) -> DataFrame:
+    """Per record a digest of its model points: equal for the same points, equally often, in any order.
+
+    Hashes of single points are added up, so partial sums spread a very long record over many tasks.
+    """
+    sums = [F.sum(F.xxhash64(F.lit(salt), "time_min", "task", "y").cast("decimal(20,0)")).cast("string") for salt in (1, 2)]
+    return design_rows(long, tasks).groupBy("recordid").agg(
+        F.concat_ws(" ", F.count("*").cast("string"), *sums).alias("digest"))
+
+
+def refresh_fits(long: DataFrame, earlier: DataFrame | None = None, tasks: Sequence[str] = DEFAULT_TASKS,
+                 **settings) -> DataFrame:
+    """The rows of :func:`mtgp_fits` with each record's ``digest``, fitting only what changed.
+
+    ``earlier`` is a former result of this function with the same tasks and settings. Records whose points
+    are still the same keep their row from it, records without points are left out, all others are fitted.
+    """
+    digests = measurement_digests(long, tasks)
+    if earlier is None:
+        return mtgp_fits(long, tasks, **settings).join(digests, "recordid")
+    same = ["recordid", "digest"]
+    changed = digests.join(earlier, same, "left_anti")
+    fitted = mtgp_fits(long.join(changed, "recordid", "left_semi"), tasks, **settings).join(changed, "recordid")
+    return earlier.join(digests, same, "left_semi").select(fitted.columns).unionByName(fitted)
+
+
+def fit_changes(earlier: DataFrame, later: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
+    """What a refresh did to each record with enough points before or after it: new, removed, kept or refitted."""
+    def side(fits: DataFrame, when: str) -> DataFrame:
+        return fits.filter(F.col("n_points") >= min_points).select(
+            "recordid", F.col("digest").alias(f"digest_{when}"), F.col("n_points").alias(f"points_{when}"),
+            F.when(F.col("status") == "ok", F.col("ell")).alias(f"ell_{when}"))
+    action = (F.when(F.col("points_before").isNull(), "new").when(F.col("points_after").isNull(), "removed")
+              .when(F.col("digest_before") == F.col("digest_after"), "kept").otherwise("refitted"))
+    return side(earlier, "before").join(side(later, "after"), "recordid", "full").select(
+        "recordid", action.alias("action"), "points_before", "points_after", "ell_before", "ell_after")
+
+
 def hyperparameter_table(fits: DataFrame, num_tasks: int = len(DEFAULT_TASKS)) -> DataFrame:
     """The feature hand-over: ``recordid`` and the hyperparameters of successful fits."""
     return fits.filter(F.col("status") == "ok").select("recordid", *hyperparam_columns(num_tasks))

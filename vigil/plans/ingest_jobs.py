@@ -35,6 +35,13 @@ def clean_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.long_table(annotated_lines(spark, tables_dir))
 
 
+def first_clean_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The measurements as each file's first delivery gave them, before any correction."""
+    lines = stored_table(spark, f"{store(spark, tables_dir)}/first_lines", lambda: cleaning.annotate_delivery_lines(
+        records.first_deliveries(records.record_file_lines(raw_lines(spark, tables_dir)))), cleaning.write_annotated_lines)
+    return cleaning.long_table(lines)
+
+
 def ingest_record_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest deliveries of record files, parsed, range-checked: the clean long table.
 

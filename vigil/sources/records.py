@@ -52,7 +52,16 @@ def newest_deliveries(lines: DataFrame) -> DataFrame:
     copies are removed after that shuffle. Rows equal in the delivery keys and line
     number are copies, so only those four columns are hashed, not the long texts.
     """
-    index = newest_delivery_index(lines)
+    return delivery_lines(lines, newest_delivery_index(lines))
+
+
+def first_deliveries(lines: DataFrame) -> DataFrame:
+    """Lines of each file's oldest delivery, as they were before any correction."""
+    return delivery_lines(lines, lines.groupBy(*FILE_KEYS).agg(F.min("file_mtime").alias("file_mtime")))
+
+
+def delivery_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
+    """Lines of the deliveries that ``index`` names, each line once."""
     current = lines.join(index, DELIVERY_KEYS, "left_semi")
     return (current.select(*DELIVERY_KEYS, "recordid", "line_no", "time_text", "parameter", "value_text")
             .repartition("folder", "file_name", "line_no")
