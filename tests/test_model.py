@@ -143,6 +143,7 @@ def test_train_evaluate_invariants_and_save_load(spark):
     training.save_model(model, path)
     loaded = training.load_model(path)
     assert training.load_model(path + "-missing") is None
+    assert loaded.calibration == model.calibration != (1.0, 0.0)
     first = {r[ID]: r.probability for r in training.predict_probability(model, test.drop("part")).collect()}
     second = {r[ID]: r.probability for r in training.predict_probability(loaded, test.drop("part")).collect()}
     assert first.keys() == second.keys()
@@ -181,6 +182,49 @@ def test_each_fit_learns_from_its_own_rows(spark):
     assert alone == {r[ID]: r.p for r in training.with_probability(models[0], table, "p").collect()}[5]
 
 
+def test_calibration_undoes_inflated_scores_and_groups_hold_every_row(spark):
+    # Made-up scores: deaths follow the true risk, while the scores have 6 times its odds. Many scores are tied.
+    rng = np.random.default_rng(4)
+    risk = np.round(rng.beta(1, 6, 6000), 2).clip(0.01, 0.99)
+    died = rng.random(6000) < risk
+    odds = 6 * risk / (1 - risk)
+    scored = spark.createDataFrame([(float(o / (1 + o)), int(d)) for o, d in zip(odds, died)], f"probability double, {LABEL} int")
+    model = training.MortalityModel([], np.zeros(0), np.zeros(0), None, training.fit_calibration(scored, LABEL, "probability"))
+    assert math.isclose(model.calibration[0], 1, abs_tol=0.1) and math.isclose(model.calibration[1], -math.log(6), abs_tol=0.15)
+    found = training.risk_by_group(model, scored.limit(5003)).orderBy("risk_group").collect()
+    assert [r.rows for r in found] == np.bincount(10 * np.arange(5003) // 5003).tolist()
+    assert sum(r.deaths for r in found) == died[:5003].sum()
+    for a, b in zip(found, found[1:]):
+        assert a.mean_probability <= b.mean_probability and a.mean_risk <= b.mean_risk
+    assert all(abs(r.mean_risk - r.death_rate) < 0.06 < r.mean_probability for r in found[1:])
+    one = training.risk_by_group(model, scored.limit(3)).orderBy("risk_group").collect()
+    assert [(r.risk_group, r.rows) for r in one] == [(1, 1), (4, 1), (7, 1)]
+    backwards = scored.select((1 - F.col("probability")).alias("probability"), LABEL)
+    assert training.fit_calibration(backwards, LABEL, "probability")[0] == 0
+    assert training.fit_calibration(scored.limit(0), LABEL, "probability") == (1.0, 0.0)
+
+
+def test_effects_compare_with_a_typical_patient(spark):
+    table = made_up_features(spark)
+    model = training.fit_models(table, ["x1", "x2"], F.array(F.lit(0)), [8], trees=40, learning_rate=0.1)[0]
+    patients = spark.createDataFrame([(1, 2.5, None), (2, float(model.medians[0]), math.nan), (3, 1.2, 0.7)],
+                                     f"{ID} bigint, x1 double, x2 double")
+    found = {(r[ID], r.feature): r for r in training.explain_risk(model, patients).collect()}
+    assert len(found) == 6
+    assert found[1, "x1"].effect > 0 and found[1, "x1"]["rank"] == 1
+    reverse = training.fit_models(table.withColumn(LABEL, 1 - F.col(LABEL)), ["x1", "x2"], F.array(F.lit(0)), [8], trees=40,
+                                  learning_rate=0.1)[0]
+    assert training.explain_risk(reverse, patients).filter(f"{ID} = 1 and feature = 'x1'").first().effect < 0
+    assert found[1, "x2"].value is None and found[2, "x2"].value is None
+    assert found[1, "x2"].effect == found[2, "x2"].effect == found[2, "x1"].effect == 0
+    assert (found[2, "x1"]["rank"], found[2, "x2"]["rank"]) == (1, 2)
+    typical = patients.filter(f"{ID} = 3").withColumn("x1", F.lit(float(model.medians[0])))
+    p = training.with_probability(model, typical, "p").first().p
+    assert math.isclose(found[3, "x1"].effect, found[3, "x1"].probability - p)
+    alone = training.explain_risk(model, patients.filter(f"{ID} = 3")).collect()
+    assert all(r == found[3, r.feature] for r in alone) and len(alone) == 2
+
+
 def test_settings_search_scores_the_first_trees_as_models_of_their_own(spark):
     table = made_up_features(spark, 200)
     found = training.tree_settings_search(table, ["x1", "x2"], (4, 8), (5, 10), 0.1, folds=3).collect()

@@ -27,7 +27,7 @@ from vigil.plans.feature_jobs import feature_table, feature_table_from_fits, icu
 from vigil.plans.ingest_jobs import ingest_record_files, store
 from vigil.plans.mtgp_jobs import fitted_hyperparam_handover
 from vigil.session import input_fingerprint, stored_table, table_complete, work_dir
-from vigil.sources.tables import table_path
+from vigil.sources.tables import read_table, table_path
 
 MODEL_INPUTS = ("vitals_raw", "gp_hyperparams", "patient_outcomes")
 
@@ -112,6 +112,18 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
+def calibrated_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The test part in ten groups by rising probability: predicted and true risk against actual deaths."""
+    model = trained(spark, tables_dir)[0]
+    return training.risk_by_group(model, training.predict_probability(model, test_part(spark, tables_dir)))
+
+
+def explain_patient_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which features raise or lower each patient's predicted risk, whether or not the outcome is known."""
+    patients = icu_indicators(spark, tables_dir).join(read_table(spark, tables_dir, "gp_hyperparams"), ID)
+    return training.explain_risk(trained(spark, tables_dir)[0], patients)
+
+
 def tree_settings_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated ROC-AUC of the training part by number of leaves and trees. Written once."""
     def search() -> DataFrame:

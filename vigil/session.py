@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Part of every stored result's key. Raise it when a rule changes what a stored table holds.
-RULES_VERSION = "3"
+RULES_VERSION = "4"
 
 # Settings that every vigil job relies on: UTC timestamps, adaptive execution with
 # skew splitting (one stay may hold a large share of all lines) and no web UI.
