@@ -38,6 +38,31 @@ def test_csv_numbers_survive_exactly(spark, tmp_path):
     assert tuple(report["Age"])[2:5] == ("double", 7, 2) and report["Age"].max == 123456789.123456789
 
 
+def test_large_csv_is_divided_unless_quotes_hold_line_breaks(spark, tmp_path):
+    plain, broken = tmp_path / "plain.csv", tmp_path / "broken.csv"
+    body = "".join(f'{i // 60:02}:{i % 60:02},"H""R, {i}",{i}\n' for i in range(3000))
+    plain.write_text("Time,parameter,value\n" + body)
+    broken.write_text("Time,parameter,value\n" + body + '50:00,"a\nb\n""c""",1\n50:01, HR , 2\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        divided, whole = (files.read_cohort_csv(spark, str(p)) for p in (plain, broken))
+        tasks = [t.select(F.spark_partition_id()).distinct().count() for t in (divided, whole)]
+        assert tasks[0] > 3 and tasks[1] == 1
+        rows = [tuple(r) for r in divided.collect()]
+        assert sorted(rows, key=lambda r: int(r[2])) == [(f"{i // 60:02}:{i % 60:02}", f'H"R, {i}', str(i)) for i in range(3000)]
+        assert [tuple(r) for r in whole.collect()[3000:]] == [("50:00", 'a\nb\n"c"', "1"), ("50:01", " HR ", " 2")]
+        assert files.read_cohort_csv(spark, str(broken), skip_spaces=True).collect()[3001][1:] == ("HR ", "2")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_record_file_may_hold_a_line_break_in_quotes(spark, tmp_path):
+    (tmp_path / "7.txt").write_text('Time,Parameter,Value\n00:10,"H\nR",80\n00:20,HR,81\n')
+    rows = files.read_record_folder(spark, str(tmp_path)).select("time_text", "parameter", "value_text").collect()
+    assert [tuple(r) for r in rows] == [("00:10", "H\nR", "80"), ("00:20", "HR", "81")]
+
+
 def test_long_table_keeps_folder_names_as_text(spark, tmp_path):
     rows = spark.createDataFrame([(f, 1, i, i, "HR", 80.0) for i, f in enumerate(["007", "", "a b"])],
                                  "folder string, recordid bigint, line_no bigint, time_min bigint, parameter string, value double")
