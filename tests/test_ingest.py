@@ -82,3 +82,16 @@ def test_hand_worked_record_file(spark):
     assert (st.Age, st.Gender, st.Height, st.ICUType, st.Weight) == (91.4, None, 180.0, 3.0, 82.0)
     q = {(r.line_no, r.reason) for r in cleaning.quarantine(cleaning.annotate_lines(raw)).collect()}
     assert q == {(13, "malformed_time"), (14, "null_time")}
+
+
+def test_first_deliveries_are_the_lines_before_any_correction(spark):
+    # Made-up deliveries: file 1 comes again with a correction and a line less, file 2 once; one line is repeated.
+    rows = [("a", "1.txt", 1, 1, "80"), ("a", "1.txt", 1, 1, "80"), ("a", "1.txt", 1, 2, "81"), ("a", "1.txt", 2, 1, "90"),
+            ("b", "1.txt", 2, 1, "70"), ("a", "2.txt", 3, 1, "60"), ("a", "notes.txt", 1, 1, "50")]
+    raw = spark.createDataFrame([(f, n, m, k, "00:10", "HR", v) for f, n, m, k, v in rows],
+                                "folder string, file_name string, file_mtime int, line_no bigint, time_text string, "
+                                "parameter string, value_text string")
+    lines = records.record_file_lines(raw)
+    first = [(r.folder, r.recordid, r.line_no, r.value_text) for r in records.first_deliveries(lines).collect()]
+    assert sorted(first) == [("a", 1, 1, "80"), ("a", 1, 2, "81"), ("a", 2, 1, "60"), ("b", 1, 1, "70")]
+    assert sorted(r.value_text for r in records.newest_deliveries(lines).collect()) == ["60", "70", "90"]
