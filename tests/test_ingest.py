@@ -1,9 +1,10 @@
 """Ingest of record-file deliveries against the reference SQL, on two table sets."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
-from vigil.operators import cleaning, static
+from vigil.operators import cleaning, mtgp, static
 from vigil.plans import ingest_jobs as jobs
 from vigil.sources import records
 
@@ -95,3 +96,17 @@ def test_first_deliveries_are_the_lines_before_any_correction(spark):
     first = [(r.folder, r.recordid, r.line_no, r.value_text) for r in records.first_deliveries(lines).collect()]
     assert sorted(first) == [("a", 1, 1, "80"), ("a", 1, 2, "81"), ("a", 2, 1, "60"), ("b", 1, 1, "70")]
     assert sorted(r.value_text for r in records.newest_deliveries(lines).collect()) == ["60", "70", "90"]
+
+
+def test_points_of_a_record_are_gathered_by_spans_of_its_stay(spark):
+    rows = [("b", 1, 1, 1500, "HR", 4.0), ("a", 1, 9, 1500, "HR", 3.0), ("a", 1, 2, 10, "HR", 1.0), ("a", 1, 3, 800, "HR", 2.0),
+            ("a", 1, 4, 5, "GCS", 5.0), ("a", 1, 5, 5, "Age", 60.0), ("a", 2, 1, 5, "HR", 80.0)]
+    long = spark.createDataFrame(rows, "folder string, recordid bigint, line_no bigint, time_min bigint, parameter string, value double")
+    data = mtgp.mtgp_dataset(long, min_points=5)
+    (record,) = data.collect()
+    assert (record.recordid, record.n_points) == (1, 5)
+    assert [(p.time_h, p.task, p.y) for p in record.points] == [
+        (10 / 60, 0, 1.0), (800 / 60, 0, 2.0), (25.0, 0, 3.0), (25.0, 0, 4.0), (5 / 60, 5, 5.0)]
+    # Only sorted spans meet for a record, not its single points with all that orders them.
+    grouped = data._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Aggregate [recordid" in line and "span" in line for line in grouped) >= 1
