@@ -98,6 +98,24 @@ def test_first_deliveries_are_the_lines_before_any_correction(spark):
     assert sorted(r.value_text for r in records.newest_deliveries(lines).collect()) == ["60", "70", "90"]
 
 
+def test_stored_lines_are_sorted_as_a_whole_without_copies(spark, tmp_path):
+    # Made-up lines of one long stay and several short ones, each of them delivered twice over.
+    line = spark.range(6000).select(
+        F.lit("a").alias("folder"), F.concat(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 50).cast("string"), F.lit(".txt"))
+        .alias("file_name"), F.lit(1).alias("file_mtime"), F.col("id").alias("line_no"),
+        F.concat((F.col("id") * 7919 % 97).cast("string"), F.lit(":05")).alias("time_text"), F.lit("HR").alias("parameter"),
+        F.when(F.col("id") % 10 == 0, "x").otherwise("80").alias("value_text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        cleaning.write_annotated_lines(records.record_file_lines(line.union(line)), str(tmp_path / "lines"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    names = sorted(tmp_path.glob("lines/status=kept/from_folder=a/*.parquet"))
+    read = [(r.recordid, r.time_min) for name in names for r in spark.read.parquet(str(name)).collect()]
+    assert len(names) > 1 and len(read) == 5400 and read == sorted(read)
+    assert spark.read.parquet(str(tmp_path / "lines")).filter("status = 'unparsed'").count() == 600
+
+
 def test_points_of_a_record_are_gathered_by_spans_of_its_stay(spark):
     rows = [("b", 1, 1, 1500, "HR", 4.0), ("a", 1, 9, 1500, "HR", 3.0), ("a", 1, 2, 10, "HR", 1.0), ("a", 1, 3, 800, "HR", 2.0),
             ("a", 1, 4, 5, "GCS", 5.0), ("a", 1, 5, 5, "Age", 60.0), ("a", 2, 1, 5, "HR", 80.0)]
