@@ -63,6 +63,20 @@ def test_record_file_may_hold_a_line_break_in_quotes(spark, tmp_path):
     assert [tuple(r) for r in rows] == [("00:10", "H\nR", "80"), ("00:20", "HR", "81")]
 
 
+def test_only_large_record_files_are_searched_for_line_breaks(spark, tmp_path):
+    (tmp_path / "7.txt").write_text('Time,Parameter,Value\n00:10,"H\nR",80\n')
+    assert files.quoted_line_breaks(spark, str(tmp_path)) and not files.quoted_line_breaks(spark, str(tmp_path), files.LARGE_FILE)
+
+
+def test_large_and_small_record_files_give_all_their_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "LARGE_FILE", 1000)
+    (tmp_path / "7.txt").write_text('Time,Parameter,Value\n00:10,"H\nR",80\n')
+    (tmp_path / "8.txt").write_text("Time,Parameter,Value\n" + "".join(f"00:10,HR,{i}\n" for i in range(500)))
+    rows = files.read_record_folder(spark, str(tmp_path)).collect()
+    assert [(r.parameter, r.value_text) for r in rows if r.recordid == 7] == [("H\nR", "80")]
+    assert sorted(int(r.value_text) for r in rows if r.recordid == 8) == list(range(500))
+
+
 def test_long_table_keeps_folder_names_as_text(spark, tmp_path):
     rows = spark.createDataFrame([(f, 1, i, i, "HR", 80.0) for i, f in enumerate(["007", "", "a b"])],
                                  "folder string, recordid bigint, line_no bigint, time_min bigint, parameter string, value double")
