@@ -115,6 +115,31 @@ def test_a_stop_between_two_writes_loses_nothing(spark, monkeypatch, writes):
                      rows_of_spark(cleaning.ingest_record_files(everything), LONG))
 
 
+def test_a_batch_writes_only_its_own_lines(spark):
+    # Made-up deliveries of two records that share the only bucket.
+    tables = rs.StreamTables(tempfile.mkdtemp(prefix="run-stream-", dir="/tmp"), buckets=1)
+    for record in ("7", "8"):
+        rows = [("set-a", f"{record}.txt", day(1), n, "00:05", "HR", "80") for n in range(1, 6)]
+        rs.merge_batch(spark.createDataFrame(rows, VITALS_RAW), tables)
+    assert rs.read_long_table(spark, tables).count() == 10
+    assert spark.read.parquet(f"{tables.root}/batches/*/lines").count() == 10
+
+
+def test_merged_segments_hold_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(rs, "MERGED_SEGMENTS", 2)
+    tables = rs.StreamTables(tempfile.mkdtemp(prefix="run-stream-", dir="/tmp"), buckets=2)
+    waves = [FIRST, SECOND, THIRD, SECOND]
+    for wave in waves:
+        rs.merge_batch(spark.createDataFrame(wave, VITALS_RAW), tables)
+    everything = spark.createDataFrame([r for w in waves for r in w], VITALS_RAW)
+    assert len(rs.read_manifest(spark, tables).segments) == 1
+    assert_same_rows(rows_of_spark(rs.read_long_table(spark, tables), LONG),
+                     rows_of_spark(cleaning.ingest_record_files(everything), LONG))
+    assert [b.file_name for b in rs.read_quarantine(spark, tables).collect()] == ["2.txt"]
+    latest = {(r.recordid, r.parameter): (r.time_min, r.value, r.rows) for r in rs.read_latest_values(spark, tables).collect()}
+    assert latest == {(1, "HR"): (20, 85.0, 1), (3, "Urine"): (120, 40.0, 2)}
+
+
 def test_latest_values_match_brute_force(spark):
     run, tables = run_waves(spark, [FIRST, SECOND, THIRD])
     long = rs.read_long_table(spark, tables).collect()

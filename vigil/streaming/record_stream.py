@@ -1,28 +1,25 @@
 """Continuous ingest of record-file deliveries with Structured Streaming.
 
 Deliveries land as files of raw lines (the ``vitals_raw`` layout) in a landing folder.
-Each micro-batch is merged into target tables kept below one folder:
-
-``files``       one row per record file with the modification time of the delivery held
-``lines``       the raw lines of the held deliveries, one per line key
-``long``        the clean long table of the held deliveries
-``quarantine``  their lines whose time cannot be read
-``latest``      each record's latest clean value of every parameter, with its row count
-
-All five are Parquet tables cut into buckets by a hash of the record id, so one record's
-files, lines and latest values share a bucket. A micro-batch builds the buckets it touches
-anew in a folder of its own: a newer delivery of a file replaces every row of the older one, an
-older delivery arriving late changes nothing, and lines of one delivery split over several
-batches are joined up again. Then one small manifest, which names the folder that holds each
-bucket, makes the batch visible in all tables at once. A stop at any moment leaves the last
-manifest and all that it names untouched, and the stream sends the batch again. The merge is a
-pure function of the held tables and the batch, so a replayed batch gives the same tables.
+Each micro-batch is cleaned and becomes a segment, a folder with three Parquet tables:
+
+``files``   the deliveries that the batch brought lines of
+``lines``   these lines with their clean values and what cleaning did to them, each line once
+``latest``  each delivery's latest clean value of every parameter, with its row count
+
+One small manifest names the segments that count, and so makes a batch visible in all tables at
+once. A stop at any moment leaves the last manifest and all that it names untouched, and the
+stream sends the batch again.
+
+A batch costs what it brings, however long the history is. A newer delivery of a file replaces the
+older one through its row in ``files``: readers leave out the rows of replaced deliveries, and an
+older delivery arriving late changes nothing. Lines of one delivery split over several batches, or
+sent again after a stop, are joined up. When ``MERGED_SEGMENTS`` segments of one rank have
+gathered, they are merged into one of the next rank, without replaced deliveries. So a line is
+rewritten a few times at most, and readers open few segments.
 
 Readers keep what they have opened: folders are never changed once they are written. Those that
 no manifest names any more can be deleted when nobody reads them.
-
-Each touched bucket also gets one marker row (``_marker`` true), so that a bucket whose
-rows were all retracted still has a file; readers drop the markers.
 """
 
 from __future__ import annotations
@@ -31,22 +28,32 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigil.operators.cleaning import LONG_COLUMNS, QUARANTINE_COLUMNS, annotate_delivery_lines
+from vigil.operators.cleaning import annotate_delivery_lines, long_table, quarantine
 from vigil.session import path_exists
-from vigil.sources.records import FILE_KEYS, record_file_lines
+from vigil.sources.records import DELIVERY_KEYS, FILE_KEYS, record_file_lines
 from vigil.sources.schemas import VITALS_RAW
 
 DEFAULT_BUCKETS = 64
-LATEST_COLUMNS = ["recordid", "parameter", "time_min", "value", "rows"]
+MERGED_SEGMENTS = 8
+# Lines of a file that stay together. Longer files are spread over several tasks.
+FILE_CHUNK = 10_000
+
+DELIVERY = "folder string, file_name string, file_mtime timestamp, recordid bigint"
+SEGMENT_TABLES = {
+    "files": DELIVERY,
+    "lines": f"{DELIVERY}, line_no bigint, time_min bigint, parameter string, value double, time_text string, "
+             "value_text string, status string",
+    "latest": f"{DELIVERY}, parameter string, time_min bigint, line_no bigint, value double, rows bigint",
+}
 
 
 @dataclass(frozen=True)
 class StreamTables:
-    """Location of the merged target tables, and the number of buckets for new ones."""
+    """Location of the merged target tables, and into how many buckets new ones cut a segment's lines."""
 
     root: str
     buckets: int = DEFAULT_BUCKETS
@@ -57,11 +64,11 @@ class StreamTables:
 
 @dataclass(frozen=True)
 class Manifest:
-    """The batch folder that holds each bucket. The number of buckets is that of the first batch."""
+    """The folder and rank of each segment, oldest first. The number of buckets is that of the first batch."""
 
     number: int
     buckets: int
-    folders: dict[int, str]
+    segments: list[tuple[str, int]]
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -71,22 +78,22 @@ def _file_system(spark: SparkSession, path: str):
 
 
 def read_manifest(spark: SparkSession, tables: StreamTables) -> Manifest:
-    """The newest manifest; before the first batch, one without folders."""
+    """The newest manifest; before the first batch, one without segments."""
     fs, folder = _file_system(spark, tables.path("manifests"))
     names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
     numbers = [int(n.removesuffix(".json")) for n in names if n.removesuffix(".json").isdigit()]
     if not numbers:
-        return Manifest(0, tables.buckets, {})
+        return Manifest(0, tables.buckets, [])
     text = spark.read.text(tables.path("manifests", f"{max(numbers)}.json"), wholetext=True).first().value
     held = json.loads(text)
-    return Manifest(max(numbers), held["buckets"], {int(b): f for b, f in held["folders"].items()})
+    return Manifest(max(numbers), held["buckets"], [(folder, rank) for folder, rank in held["segments"]])
 
 
 def write_manifest(spark: SparkSession, tables: StreamTables, manifest: Manifest) -> None:
     """Write the manifest beside the others and give it its name in one step."""
     fs, draft = _file_system(spark, tables.path("manifests", f"draft-{uuid.uuid4().hex}"))
     out = fs.create(draft)
-    out.write(bytearray(json.dumps({"buckets": manifest.buckets, "folders": manifest.folders}).encode()))
+    out.write(bytearray(json.dumps({"buckets": manifest.buckets, "segments": manifest.segments}).encode()))
     out.close()
     _, final = _file_system(spark, tables.path("manifests", f"{manifest.number}.json"))
     if not fs.rename(draft, final):
@@ -101,92 +108,106 @@ def delivery_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
     return reader.parquet(landing_dir)
 
 
-def bucket_of(recordid, buckets: int):
-    return F.pmod(F.xxhash64(recordid), F.lit(buckets)).cast("int")
+def _segment_table(spark: SparkSession, tables: StreamTables, segments: list[tuple[str, int]], name: str) -> DataFrame:
+    """One table of several segments together."""
+    if not segments:
+        return spark.createDataFrame([], SEGMENT_TABLES[name])
+    return spark.read.schema(SEGMENT_TABLES[name]).parquet(*[tables.path("batches", folder, name) for folder, _ in segments])
 
 
-def _held(spark: SparkSession, tables: StreamTables, manifest: Manifest, name: str, columns: list[str],
-          touched: list[int] | None = None) -> DataFrame | None:
-    """Rows of the given buckets, or of all; None if no batch has written any."""
-    chosen = manifest.folders if touched is None else {b: manifest.folders[b] for b in touched if b in manifest.folders}
-    if not chosen:
-        return None
-    paths = [tables.path("batches", folder, name, f"bucket={bucket}") for bucket, folder in sorted(chosen.items())]
-    return spark.read.parquet(*paths).filter(~F.col("_marker")).select(*columns)
+def _write_buckets(df: DataFrame, path: str) -> None:
+    df.write.parquet(path)
 
 
-def _with_markers(rows: DataFrame, buckets_df: DataFrame) -> DataFrame:
-    rows = rows.withColumn("_marker", F.lit(False))
-    markers = buckets_df.select("bucket", F.lit(True).alias("_marker"))
-    return rows.unionByName(markers, allowMissingColumns=True)
+def delivery_states(files: DataFrame) -> DataFrame:
+    """Per delivery: in how many segments its lines lie, and whether a newer one of its file replaced it."""
+    newest = F.max("file_mtime").over(Window.partitionBy(*FILE_KEYS))
+    return (files.groupBy(*DELIVERY_KEYS).agg(F.count("*").alias("segments"))
+            .withColumn("replaced", F.col("file_mtime") < newest))
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    df.repartition("bucket").write.partitionBy("bucket").parquet(path)
+def _current_rows(spark: SparkSession, tables: StreamTables, manifest: Manifest, name: str,
+                  segments: list[tuple[str, int]] | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of ``name`` of the deliveries that lie in one segment, and the lines of those spread over several.
+
+    Both without replaced deliveries. The second is None where no delivery is spread. Replaced and spread
+    deliveries are few, so the joins look for these and not for all others.
+    """
+    segments = manifest.segments if segments is None else segments
+    states = delivery_states(_segment_table(spark, tables, manifest.segments, "files"))
+    whole = _segment_table(spark, tables, segments, name).join(states.filter("replaced or segments > 1"), DELIVERY_KEYS, "left_anti")
+    spread = states.filter("not replaced and segments > 1")
+    if spread.isEmpty():
+        return whole, None
+    lines = _segment_table(spark, tables, segments, "lines").join(spread, DELIVERY_KEYS, "left_semi")
+    return whole, lines.dropDuplicates([*DELIVERY_KEYS, "line_no"])
+
 
+def _current_lines(spark: SparkSession, tables: StreamTables, manifest: Manifest,
+                   segments: list[tuple[str, int]] | None = None) -> DataFrame:
+    whole, spread = _current_rows(spark, tables, manifest, "lines", segments)
+    return whole if spread is None else whole.unionByName(spread)
 
-def latest_values(long: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per record and exact parameter name: the value at the largest time.
 
-    Ties go to the larger line number, then the later folder name; ``rows`` counts the
-    pair's rows. A partial aggregate, so a record with very many lines costs no more
-    than its share of a task.
+def delivery_latest(lines: DataFrame) -> DataFrame:
+    """Per delivery and exact parameter name: the clean value at the largest time, then line number, and the row count."""
+    return (lines.filter("status = 'kept'").groupBy(*DELIVERY_KEYS, "recordid", "parameter")
+            .agg(F.max(F.struct("time_min", "line_no", "value")).alias("_l"), F.count("*").alias("rows"))
+            .select(*DELIVERY_KEYS, "recordid", "parameter", "_l.*", "rows"))
+
+
+def latest_values(deliveries: DataFrame) -> DataFrame:
+    """Per record and exact parameter name: the value at the largest time, over the record's deliveries.
+
+    Ties go to the larger line number, then the later folder name; ``rows`` counts the pair's rows.
     """
-    order = F.struct("time_min", "line_no", "folder")
-    return (long.groupBy(*keys, "recordid", "parameter")
-            .agg(F.max_by(F.struct("time_min", "value"), order).alias("_l"),
-                 F.count("*").alias("rows"))
-            .select(*keys, "recordid", "parameter", F.col("_l.time_min").alias("time_min"),
-                    F.col("_l.value").alias("value"), "rows"))
+    return (deliveries.groupBy("recordid", "parameter")
+            .agg(F.max(F.struct("time_min", "line_no", "folder", "value")).alias("_l"), F.sum("rows").alias("rows"))
+            .select("recordid", "parameter", "_l.time_min", "_l.value", "rows"))
+
+
+def _write_segment(spark: SparkSession, tables: StreamTables, folder: str, files: DataFrame, lines: DataFrame) -> None:
+    _write_buckets(files, tables.path("batches", folder, "files"))
+    _write_buckets(lines.select(*_segment_table(spark, tables, [], "lines").columns), tables.path("batches", folder, "lines"))
+    written = _segment_table(spark, tables, [(folder, 0)], "lines")
+    _write_buckets(delivery_latest(written), tables.path("batches", folder, "latest"))
 
 
 def merge_batch(batch: DataFrame, tables: StreamTables) -> None:
     """Merge one micro-batch of raw delivery lines into the target tables."""
     spark = batch.sparkSession
     manifest = read_manifest(spark, tables)
-    lines = record_file_lines(batch).withColumn("bucket", bucket_of(F.col("recordid"), manifest.buckets))
-    batch_files = (lines.groupBy("bucket", *FILE_KEYS, "recordid")
-                   .agg(F.max("file_mtime").alias("file_mtime")))
-    # The touched buckets: at most ``manifest.buckets`` small integers.
-    touched = [r.bucket for r in batch_files.select("bucket").distinct().collect()]
-    if not touched:
+    lines = record_file_lines(batch)
+    if lines.isEmpty():
         return
-    buckets_df = spark.createDataFrame([(b,) for b in touched], "bucket int")
-    file_cols = [*FILE_KEYS, "recordid", "file_mtime"]
-    line_cols = [*FILE_KEYS, "file_mtime", "recordid", "line_no", "time_text", "parameter", "value_text"]
-
-    held_files = _held(spark, tables, manifest, "files", file_cols, touched)
-    files = batch_files.select(*file_cols)
-    if held_files is not None:
-        files = files.unionByName(held_files)
-    files = (files.groupBy(*FILE_KEYS, "recordid").agg(F.max("file_mtime").alias("file_mtime"))
-             .withColumn("bucket", bucket_of(F.col("recordid"), manifest.buckets)))
-
+    # Copies of a line count once. They meet in a bucket, as all lines of a short file do.
+    chunk = F.floor(F.col("line_no") / FILE_CHUNK)
+    once = (lines.select(*DELIVERY_KEYS, "recordid", "line_no", "time_text", "parameter", "value_text", chunk.alias("_chunk"))
+            .repartition(manifest.buckets, *FILE_KEYS, "_chunk").dropDuplicates([*DELIVERY_KEYS, "_chunk", "line_no"]))
+    bad_time = F.col("status") == "bad_time"
+    # All lines are written with their outcome: a filter by outcome would parse each line several times.
+    cleaned = annotate_delivery_lines(once).withColumns({c: F.when(bad_time, F.col(c)) for c in ("time_text", "value_text")})
     folder = f"batch-{manifest.number + 1}-{uuid.uuid4().hex}"
-
-    def write(rows: DataFrame, name: str) -> DataFrame:
-        path = tables.path("batches", folder, name)
-        _write_buckets(_with_markers(rows, buckets_df), path)
-        return spark.read.parquet(path).filter(~F.col("_marker")).drop("_marker")
-
-    current = [*FILE_KEYS, "file_mtime"]
-    newest = write(files, "files").select(*current)
-    fresh = lines.select(*line_cols)
-    held_lines = _held(spark, tables, manifest, "lines", line_cols, touched)
-    if held_lines is not None:
-        fresh = fresh.unionByName(held_lines)
-    # One row per line key: copies of a line, and a line replayed after a stop, count once.
-    fresh = fresh.join(newest, current, "left_semi").dropDuplicates([*FILE_KEYS, "line_no"])
-    current_lines = write(fresh.withColumn("bucket", bucket_of(F.col("recordid"), manifest.buckets)), "lines")
-
-    annotated = annotate_delivery_lines(current_lines)
-    long = write(annotated.filter(F.col("status") == "kept").select("bucket", *LONG_COLUMNS), "long")
-    reason = F.when(F.col("time_text").isNull(), "null_time").otherwise("malformed_time")
-    write(annotated.filter(F.col("status") == "bad_time").withColumn("reason", reason)
-          .select("bucket", *QUARANTINE_COLUMNS), "quarantine")
-    write(latest_values(long, ("bucket",)), "latest")
-    write_manifest(spark, tables, Manifest(manifest.number + 1, manifest.buckets,
-                                           manifest.folders | dict.fromkeys(touched, folder)))
+    _write_segment(spark, tables, folder, lines.select(*DELIVERY_KEYS, "recordid").distinct(), cleaned)
+    manifest = Manifest(manifest.number + 1, manifest.buckets, [*manifest.segments, (folder, 0)])
+    write_manifest(spark, tables, manifest)
+    merge_segments(spark, tables, manifest)
+
+
+def merge_segments(spark: SparkSession, tables: StreamTables, manifest: Manifest) -> None:
+    """Merge the newest segments while ``MERGED_SEGMENTS`` of them have the same rank."""
+    while True:
+        kept, merged = manifest.segments[:-MERGED_SEGMENTS], manifest.segments[-MERGED_SEGMENTS:]
+        rank = merged[-1][1]
+        if len(merged) < MERGED_SEGMENTS or any(r != rank for _, r in merged):
+            return
+        files = _segment_table(spark, tables, merged, "files").distinct()
+        replaced = delivery_states(_segment_table(spark, tables, manifest.segments, "files")).filter("replaced")
+        folder = f"merged-{manifest.number + 1}-{uuid.uuid4().hex}"
+        _write_segment(spark, tables, folder, files.join(replaced, DELIVERY_KEYS, "left_anti"),
+                       _current_lines(spark, tables, manifest, merged))
+        manifest = Manifest(manifest.number + 1, manifest.buckets, [*kept, (folder, rank + 1)])
+        write_manifest(spark, tables, manifest)
 
 
 def start_record_ingest(stream: DataFrame, tables: StreamTables, checkpoint_dir: str,
@@ -205,25 +226,17 @@ def start_record_ingest(stream: DataFrame, tables: StreamTables, checkpoint_dir:
     return writer.start()
 
 
-def _read(spark: SparkSession, tables: StreamTables, name: str, columns: list[str], schema: str) -> DataFrame:
-    held = _held(spark, tables, read_manifest(spark, tables), name, columns)
-    return spark.createDataFrame([], schema) if held is None else held
-
-
 def read_long_table(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return _read(spark, tables, "long", LONG_COLUMNS,
-                 "folder string, recordid bigint, line_no bigint, time_min bigint, parameter string, value double")
+    return long_table(_current_lines(spark, tables, read_manifest(spark, tables)))
 
 
 def read_quarantine(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return _read(spark, tables, "quarantine", QUARANTINE_COLUMNS,
-                 "folder string, file_name string, file_mtime timestamp, line_no bigint, time_text string, "
-                 "parameter string, value_text string, reason string")
+    return quarantine(_current_lines(spark, tables, read_manifest(spark, tables)))
 
 
 def read_latest_values(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return _read(spark, tables, "latest", LATEST_COLUMNS,
-                 "recordid bigint, parameter string, time_min bigint, value double, rows bigint")
+    whole, spread = _current_rows(spark, tables, read_manifest(spark, tables), "latest")
+    return latest_values(whole if spread is None else whole.unionByName(delivery_latest(spread)))
 
 
 # Delivery monitoring: per-batch counts of each delivery, totalled per day on read.
