@@ -98,6 +98,27 @@ def test_first_deliveries_are_the_lines_before_any_correction(spark):
     assert sorted(r.value_text for r in records.newest_deliveries(lines).collect()) == ["60", "70", "90"]
 
 
+def test_lines_are_not_shuffled_to_drop_superseded_deliveries(spark, small_dir, tmp_path):
+    lines = records.record_file_lines(jobs.raw_lines(spark, small_dir))
+    superseded = str(tmp_path / "superseded")
+    records.superseded_deliveries(lines).coalesce(1).write.parquet(superseded)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")  # less than the lines have
+    try:
+        current = records.without_deliveries(lines, spark.read.parquet(superseded))
+        assert "Exchange hashpartitioning" not in current._jdf.queryExecution().executedPlan().toString()
+        assert current.dropDuplicates().count() == records.newest_deliveries(lines).count() < lines.dropDuplicates().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("name, recordid", [("7.txt", 7), ("007.txt", 7), (".txt", None), ("7.txt\n", None), ("7a.txt", None),
+                                            ("-7.txt", None), ("7.txt.bak", None), ("99999999999999999999.txt", None)])
+def test_only_files_named_by_a_number_are_records(spark, name, recordid):
+    found = records.record_file_lines(spark.createDataFrame([(name,)], "file_name string")).collect()
+    assert [r.recordid for r in found] == ([] if recordid is None else [recordid])
+
+
 def test_stored_lines_are_sorted_as_a_whole_without_copies(spark, tmp_path):
     # Made-up lines of one long stay and several short ones, each of them delivered twice over.
     line = spark.range(6000).select(
