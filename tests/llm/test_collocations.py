@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -82,3 +83,28 @@ def test_filters_lose_nothing(length, width):
         columns = packing.unpack(packing.numbers(quotient, remainders))
         back.update(dict(zip(zip(*(c.tolist() for c in columns), strict=True), part.tolist(), strict=True)))
     assert back == Counter(zip(*ids.tolist(), strict=True))
+
+
+@pytest.mark.parametrize("length, width", [(2, 1), (2, 15), (5, 25)])
+def test_merged_counters_are_those_of_all_numbers(length, width):
+    rng = np.random.default_rng(width)
+    packing = Packing(length, width, 6)
+    counters = [merged(packing.pack(list(rng.integers(0, 2 ** width, (length, 100_000))))) for _ in range(8)]
+    number, counts = merged([np.concatenate(c) for c in zip(*(n for n, _ in counters), strict=True)], np.concatenate([c for _, c in counters]))
+    expected = {q: (rest, c.tolist()) for q, rest, c in packing.runs(number, counts)}
+    found = [(q, rest, c.tolist()) for runs in packing.merged_runs(counters) for q, rest, c in runs]
+    assert len(found) == len(expected) and {q: (rest, c) for q, rest, c in found} == expected
+
+
+def test_counters_are_merged_in_little_memory():
+    packing = Packing(5, 25, 10)
+    rng = np.random.default_rng(3)
+    counters = [merged(packing.pack(list(rng.integers(0, 2 ** 25, (5, 100_000))))) for _ in range(8)]
+    held = sum(a.nbytes for number, counts in counters for a in [*number, counts])
+    tracemalloc.start()
+    for runs in packing.merged_runs(counters):
+        for _ in runs:
+            pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < held / 2

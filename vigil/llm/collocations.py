@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm.common import staged
 from vigil.llm.near_duplicates import in_whole_groups
-from vigil.llm.quotient_filter import Packing, merged, mixed
+from vigil.llm.quotient_filter import Packing, compact, merged, mixed
 from vigil.sources.tables import read_table
 
 LONGEST = 5
@@ -159,16 +159,16 @@ def frequent_phrases(coded: DataFrame, packing: Packing, shorter: Packing | None
         held, size = [], 0
 
         def send():
-            number, counts = merged([np.concatenate(c) for c in zip(*(h[0] for h in held), strict=True)],
-                                    np.concatenate([h[1] for h in held]))
-            rows = [(q, rest, c.tobytes(), c.dtype.str) for q, rest, c in packing.runs(number, counts)]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=names)
+            for runs in packing.merged_runs(held):
+                rows = [(q, rest, c.tobytes(), c.dtype.str) for q, rest, c in runs]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=names)
 
         for batch in batches:
             for codes in batch["codes"]:
-                held.append(merged(phrase_numbers(np.frombuffer(codes.as_py(), np.int32), packing, shorter, table)))
-                size += len(held[-1][1])
+                number, counts = merged(phrase_numbers(np.frombuffer(codes.as_py(), np.int32), packing, shorter, table))
+                held.append((number, compact(counts)))
+                size += len(counts)
                 if size > HELD_COUNTERS:
                     yield from send()
                     held, size = [], 0

@@ -13,6 +13,8 @@ from math import ceil
 import numpy as np
 
 ROUNDS = 4
+# Ranges of quotients that are merged one after the other.
+RANGES = 16
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,13 +75,27 @@ class Packing:
         """(quotient, remainders, counts) of every run of sorted numbers."""
         quotients = number[0] >> self.shift
         edges = np.flatnonzero(np.concatenate([[True], quotients[1:] != quotients[:-1], [True]])) if len(quotients) else [0]
-        small = counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+        small = compact(counts)
         rest = [number[0] & np.uint64((1 << int(self.shift)) - 1), *number[1:]]
         if len(rest) == 1 and self.shift <= 32:
             rest = [rest[0].astype(np.uint32)]
         for start, end in zip(edges[:-1], edges[1:], strict=True):
             yield int(quotients[start]), b"".join(r[start:end].tobytes() for r in rest), small[start:end]
 
+    def merged_runs(self, counters: list[tuple[list[np.ndarray], np.ndarray]]):
+        """The runs of several sorted counters together, in groups that follow each other.
+
+        Each counter is sorted, so its share of a range of quotients is a slice. One range at a time is
+        merged, which takes little memory beside the counters themselves.
+        """
+        edges = np.array([(k << self.quotient) // RANGES << int(self.shift) for k in range(1, RANGES)], np.uint64)
+        cuts = [[0, *np.searchsorted(number[0], edges), len(counts)] for number, counts in counters]
+        for k in range(RANGES):
+            part = [slice(c[k], c[k + 1]) for c in cuts]
+            limbs = zip(*([n[at] for n in number] for (number, _), at in zip(counters, part, strict=True)), strict=True)
+            yield self.runs(*merged([np.concatenate(limb) for limb in limbs],
+                                    np.concatenate([counts[at] for (_, counts), at in zip(counters, part, strict=True)])))
+
     def numbers(self, quotient: int, remainders: bytes) -> list[np.ndarray]:
         """The numbers of one run."""
         count = 1 if self.joined else self.limbs
@@ -88,6 +104,11 @@ class Packing:
         return [rest[0] | (np.uint64(quotient) << self.shift) if self.quotient else rest[0], *rest[1:]]
 
 
+def compact(counts: np.ndarray) -> np.ndarray:
+    """The counts in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
 def merged(number: list[np.ndarray], counts: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
     """Sort numbers and add up the counts of equal ones. Without counts each counts once."""
     if not len(number[0]):
