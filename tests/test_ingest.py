@@ -149,3 +149,13 @@ def test_points_of_a_record_are_gathered_by_spans_of_its_stay(spark):
     # Only sorted spans meet for a record, not its single points with all that orders them.
     grouped = data._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert sum("Aggregate [recordid" in line and "span" in line for line in grouped) >= 1
+
+
+def test_stored_lines_are_cut_into_short_files(spark, tmp_path, monkeypatch):
+    # Made-up lines that compress to almost nothing: their number must bound a file, not their bytes.
+    monkeypatch.setattr(cleaning, "FILE_LINES", 100)
+    long = spark.range(1000).select(F.lit("set-a").alias("folder"), F.lit(1).cast("bigint").alias("recordid"), F.col("id").alias("line_no"),
+                                    F.lit(0).cast("bigint").alias("time_min"), F.lit("HR").alias("parameter"), F.lit(80.0).alias("value"))
+    cleaning.write_long_table(long, f"{tmp_path}/long")
+    counts = [r["count"] for r in spark.read.parquet(f"{tmp_path}/long").groupBy(F.input_file_name()).count().collect()]
+    assert sum(counts) == 1000 and max(counts) <= 100
