@@ -95,20 +95,24 @@ def text_chunks(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, CHUNKS)
 
 
-def numbered_words(words: DataFrame) -> DataFrame:
-    """Give each word of each language its own number; the numbers are nearly gapless."""
+def frequent_entries(chunks: DataFrame, least: int) -> DataFrame:
+    """The vocabulary entries of words that occur ``least`` times in their language.
+
+    The entries of a word meet once. There they get the word's count ``a`` and its number ``id``.
+    The numbers are nearly gapless.
+    """
     buckets = 256
-    bucket = F.pmod(F.xxhash64("lang", "word"), F.lit(buckets))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("lang", "word"))
-    return (words.withColumn("bucket", bucket)
-            .withColumn("id", ((place - 1) * buckets + F.col("bucket")).cast("int")).drop("bucket"))
+    entries = (chunks.filter("words is not null").select("book", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "entry"))
+               .select("book", "lang", "at", F.col("entry.words").alias("word"), F.col("entry.counts").alias("count")))
+    often = (entries.withColumn("a", F.sum("count").over(Window.partitionBy("lang", "word"))).filter(F.col("a") >= least)
+             .withColumn("bucket", F.pmod(F.xxhash64("lang", "word"), F.lit(buckets))))
+    place = F.dense_rank().over(Window.partitionBy("bucket").orderBy("lang", "word"))
+    return often.select("book", "at", "lang", "word", "a", ((place - 1) * buckets + F.col("bucket")).cast("int").alias("id"))
 
 
-def coded_chunks(chunks: DataFrame, words: DataFrame) -> DataFrame:
+def coded_chunks(chunks: DataFrame, entries: DataFrame) -> DataFrame:
     """The chunks as numbers of frequent words. Any other word parts the text like a full stop."""
-    own = chunks.filter("words is not null").select("book", "lang", F.posexplode("words").alias("at", "word"))
-    ids = (own.join(words.select("lang", "word", "id"), ["lang", "word"])
-           .groupBy("book").agg(F.collect_list(F.struct("at", "id")).alias("pairs"))
+    ids = (entries.groupBy("book").agg(F.collect_list(F.struct("at", "id")).alias("pairs"))
            .select("book", F.col("pairs.at").alias("at"), F.col("pairs.id").alias("ids")))
 
     def run(batches):
@@ -231,16 +235,14 @@ def collocations(documents: DataFrame, text_column: str = "text", lang_column: s
     spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
     chunks = staged(spark, text_chunks(texts), "phrase-chunks")
-    books = chunks.filter("words is not null").select("lang", "words", "counts")
-    pairs = F.explode(F.arrays_zip("words", "counts")).alias("pair")
-    all_words = books.select("lang", pairs).groupBy("lang", F.col("pair.words").alias("word")).agg(F.sum("pair.counts").alias("a"))
-    words = staged(spark, numbered_words(all_words.filter(F.col("a") >= least)), "phrase-words")
-    totals = (books.select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda s, x: s + x).alias("n"))
+    entries = staged(spark, frequent_entries(chunks, least), "phrase-entries")
+    words = staged(spark, entries.select("lang", "word", "a", "id").distinct(), "phrase-words")
+    totals = (chunks.filter("words is not null").select("lang", F.aggregate("counts", F.lit(0).cast("bigint"), lambda s, x: s + x).alias("n"))
               .groupBy("lang").agg(F.sum("n").alias("n")))
     size = words.agg(F.max("id").alias("last"), F.sum("a").alias("tokens")).first()
     width = max(1, int(size["last"] or 0).bit_length())
     quotient = max(6, int(size["tokens"] or 0) // 500_000).bit_length() + 3
-    coded = staged(spark, coded_chunks(chunks, words), "phrase-codes")
+    coded = staged(spark, coded_chunks(chunks, entries), "phrase-codes")
 
     found, shorter, frequent = [], None, None
     for length in range(2, LONGEST + 1):
